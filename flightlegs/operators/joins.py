@@ -1,0 +1,36 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension side may have and still be broadcast. The airport file of
+# the whole world has about 10^4 rows; pairs of airports (routes) about 10^6.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops early on a
+    large side. A side that fails the check is joined by shuffle, where
+    adaptive execution still splits skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan is too narrow.
+
+    Parsing JSON or CSV is CPU-bound. A large input is read as many splits
+    and is left alone; a small input stored as one row group would otherwise
+    be parsed by a single task. The shuffle only happens in that case.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect: no RDD access, keep the scan as is
+        return df
+    return df.repartition(cores) if partitions < cores else df
