@@ -14,23 +14,30 @@ def parse_day(value: str) -> dt.date:
     return dt.date(int(text[:4]), int(text[4:6]), int(text[6:8]))
 
 
-def utc_day_bounds(start: str, end: str) -> tuple[dt.datetime, dt.datetime]:
+def utc_day_bounds(start: str, end: str) -> tuple[dt.datetime, dt.datetime | None]:
     """Half-open instant range ``[start 00:00 UTC, end + 1 day 00:00 UTC)``.
 
+    The upper bound is ``None`` when ``end`` is the last representable day.
+
     Comparing the timestamp column itself with two literal instants (instead
     of ``to_date(ts)`` with two dates) lets Parquet row-group statistics skip
     data and keeps the predicate in ``PushedFilters``.
     """
     lo = parse_day(start)
-    hi = parse_day(end) + dt.timedelta(days=1)
+    last = parse_day(end)
     utc = dt.timezone.utc
-    return (dt.datetime(lo.year, lo.month, lo.day, tzinfo=utc),
-            dt.datetime(hi.year, hi.month, hi.day, tzinfo=utc))
+    low = dt.datetime(lo.year, lo.month, lo.day, tzinfo=utc)
+    if last >= dt.date.max:
+        return low, None
+    hi = last + dt.timedelta(days=1)
+    return low, dt.datetime(hi.year, hi.month, hi.day, tzinfo=utc)
 
 
 def in_utc_days(ts: Column, start: str, end: str) -> Column:
     """``ts`` falls on a UTC date within ``[start, end]`` (inclusive)."""
     lo, hi = utc_day_bounds(start, end)
+    if hi is None:
+        return ts >= F.lit(lo)
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 

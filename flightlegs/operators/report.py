@@ -84,11 +84,16 @@ def counted_pairs(facts: DataFrame, airports: DataFrame, start: str | None, end:
         rows = rows.where(in_utc_days(F.col("arrival_date"), start, end))
     else:
         rows = rows.where(F.col("arrival_date").isNotNull())
+    return with_local_calendar(pair_airports(rows, airports, origin_country))
+
+
+def pair_airports(rows: DataFrame, airports: DataFrame, origin_country: str | None = HOME_COUNTRY) -> DataFrame:
+    """Inner-join fact rows with their origin (of ``origin_country``, or any)
+    and zoned destination airports; duplicate codes multiply rows."""
     rows = rows.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
     origin = checked_broadcast(origin_airports(airports, origin_country))
     destination = checked_broadcast(destination_airports(airports))
-    paired = rows.join(origin, "origin_airport").join(destination, "destination_airport")
-    return with_local_calendar(paired)
+    return rows.join(origin, "origin_airport").join(destination, "destination_airport")
 
 
 def report_order(df: DataFrame, count_col: str = "passengers_per_country") -> DataFrame:
