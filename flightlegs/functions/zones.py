@@ -24,9 +24,16 @@ def known_zone_names(spark: SparkSession) -> list[str]:
     names = set(_iana_names())
     jvm = getattr(spark, "_jvm", None)
     if jvm is not None:
-        names &= set(jvm.java.time.ZoneId.getAvailableZoneIds())
+        joined = jvm.java.lang.String.join("\n", jvm.java.time.ZoneId.getAvailableZoneIds())
+        names &= set(joined.split("\n"))
     else:
         # Without JVM access keep names of the Area/City form, which the JVM
         # resolves; three-letter and fixed-offset aliases are left out.
         names = {n for n in names if "/" in n and not n.startswith("Etc/")} | {"UTC"}
     return sorted(names)
+
+
+def zone_name_check(column: str, names: list[str]) -> str:
+    """SQL text testing that ``column`` is one of ``names`` (a hash-set lookup)."""
+    quoted = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+    return f"`{column}` IN ({quoted})"

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlegs.functions.zones import known_zone_names
+from flightlegs.functions.zones import known_zone_names, zone_name_check
 from flightlegs.operators.bookings import materialize
 from flightlegs.schemas import (
     AIRPORT_COLUMNS,
@@ -95,6 +95,7 @@ def classify_airport_lines(lines: DataFrame, zones: list[str], line_col: str = "
         F.from_csv(line, _RAW_SCHEMA, _CSV_OPTIONS).alias("_r"),
     ])
     n = F.col("_n")
+    parsed = parsed.withColumn("_zone", F.col("_r.f11"))
     # Present fields are never null: from_csv turns empty ones into null.
     raw = {i: F.when(n > i, F.coalesce(F.col(f"_r.{name}"), F.lit("")))
            for i, name in enumerate(_RAW_FIELDS)}
@@ -125,10 +126,11 @@ def classify_airport_lines(lines: DataFrame, zones: list[str], line_col: str = "
         _decimal9(raw[8], alt).alias("altitude"),
         F.when(_in_range(offset, UTC_OFFSET_RANGE), _decimal9(raw[9], offset)).alias("timezone_hours"),
         F.when(dst.isin(*DST_CODES), dst).alias("dst"),
-        F.when(raw[11].isin(*zones), raw[11]).alias("timezone_string"),
+        F.when(F.expr(zone_name_check("_zone", zones)), raw[11]).alias("timezone_string"),
         type_.alias("type"),
         source.alias("source"),
         n.alias("field_count"),
+        F.array(*[raw[i] for i in range(AIRPORT_FIELD_COUNT)]).alias("raw_fields"),
     ])
 
 

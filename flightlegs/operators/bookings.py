@@ -38,7 +38,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlegs.functions.timestamps import parse_event_time
+from flightlegs.functions.timestamps import EVENT_TIME_PATTERN
 from flightlegs.operators.joins import spread_for_cpu
 from flightlegs.schemas import (
     AGE_RANGE,
@@ -49,8 +49,7 @@ from flightlegs.schemas import (
 )
 
 # A JSON string appended after the line; it cannot occur in a real event.
-_SENTINEL = "\\u0000end-of-line\\u0000"
-_SENTINEL_VALUE = "\x00end-of-line\x00"
+_SENTINEL = "#end-of-line:7c1f#"
 
 _RECORD = "$[0].event.DataElement.travelrecord"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -68,106 +67,130 @@ NO_VALID_FLIGHTS = "No valid flights"
 REJECT_REASONS = [INVALID_JSON, MISSING_TIMESTAMP, INVALID_TIMESTAMP, NO_PASSENGER_LIST,
                   NO_PRODUCT_LIST, NO_VALID_PASSENGERS, NO_VALID_FLIGHTS]
 
+# The rules are written as Spark SQL expression text: the whole expression of
+# a stage is handed to the JVM in one call and parsed there, instead of being
+# assembled from hundreds of Column objects over the Python bridge.
 
-def _get(v: Column, path: str, type_: str = "variant") -> Column:
-    return F.try_variant_get(v, path, type_)
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _kind(v: Column) -> Column:
+
+def _in(expr: str, values) -> str:
+    return f"({expr} IN ({', '.join(sql_text(v) for v in values)}))"
+
+
+def get(v: str, path: str, type_: str = "variant") -> str:
+    return f"try_variant_get({v}, {sql_text(path)}, {sql_text(type_)})"
+
+
+def kind(v: str) -> str:
     """Type name of a (small) variant value, e.g. STRING, BIGINT, OBJECT<...>."""
-    return F.schema_of_variant(v)
+    return f"schema_of_variant({v})"
+
+
+def is_string(v: str) -> str:
+    return f"coalesce({kind(v)} = 'STRING', false)"
+
 
+def string_or_null(v: str) -> str:
+    return f"CASE WHEN {is_string(v)} THEN {get(v, '$', 'string')} END"
 
-def _is_string(v: Column) -> Column:
-    return _kind(v) == F.lit("STRING")
 
+def event_time_sql(text: str) -> str:
+    """Timestamp of a valid event-time string, else null (see ``parse_event_time``)."""
+    return (f"CASE WHEN {text} RLIKE {sql_text(EVENT_TIME_PATTERN)} "
+            f"THEN try_cast(upper({text}) AS TIMESTAMP) END")
 
-def _string_or_null(v: Column) -> Column:
-    return F.when(_is_string(v), _get(v, "$", "string"))
 
+def _valid_or_absent_time(v: str) -> str:
+    return f"({v} IS NULL OR ({is_string(v)} AND {event_time_sql(get(v, '$', 'string'))} IS NOT NULL))"
 
-def _valid_or_absent_time(v: Column) -> Column:
-    """A leg time passes when absent, or when it is a valid event-time string."""
-    return v.isNull() | (_is_string(v) & parse_event_time(_get(v, "$", "string")).isNotNull())
 
+def _leg_time(v: str) -> str:
+    return f"CASE WHEN {v} IS NOT NULL THEN {event_time_sql(get(v, '$', 'string'))} END"
 
-def _leg_time(v: Column) -> Column:
-    return F.when(v.isNotNull(), parse_event_time(_get(v, "$", "string")))
 
+def _code(v: str, length: int) -> str:
+    s = string_or_null(v)
+    return f"CASE WHEN length({s}) = {length} THEN {s} END"
 
-def _code(v: Column, length: int) -> Column:
-    s = _string_or_null(v)
-    return F.when(F.length(s) == length, s)
 
+def age_value(v: str) -> str:
+    """An integer, or a string holding one; else null."""
+    k = kind(v)
+    return (f"CASE WHEN {_in(k, _INTEGER_TYPES)} THEN {get(v, '$', 'bigint')} "
+            f"WHEN {k} = 'STRING' THEN try_cast({get(v, '$', 'string')} AS BIGINT) END")
 
-def _age(v: Column, policy: str) -> Column:
-    kind = _kind(v)
-    value = (F.when(kind.isin(*_INTEGER_TYPES), _get(v, "$", "bigint"))
-             .when(kind == F.lit("STRING"), _get(v, "$", "string").try_cast("bigint")))
+
+def _age(v: str, policy: str) -> str:
+    value = age_value(v)
     if policy == "documented":
-        value = F.when(value.between(*AGE_RANGE), value)
+        lo, hi = AGE_RANGE
+        return f"CASE WHEN {value} BETWEEN {lo} AND {hi} THEN {value} END"
     return value
 
 
-def _passenger_type(v: Column, policy: str) -> Column:
-    s = _string_or_null(v)
+def _passenger_type(v: str, policy: str) -> str:
+    s = string_or_null(v)
     if policy == "documented":
-        s = F.when(F.lower(s).isin(*PASSENGER_TYPES), s)
+        return f"CASE WHEN {_in(f'lower({s})', PASSENGER_TYPES)} THEN {s} END"
     return s
 
 
-def _status_accepted(s: Column, policy: str) -> Column:
+def _status_accepted(s: str, policy: str) -> str:
     allowed = list(BOOKING_STATUSES)
     if policy == "documented":
         allowed += list(STATUS_SPELLINGS)
-    return F.lower(s).isin(*allowed)
+    return f"coalesce({_in(f'lower({s})', allowed)}, false)"
 
 
-def _status_stored(s: Column, policy: str) -> Column:
+def _status_stored(s: str, policy: str) -> str:
     if policy != "documented":
         return s
-    out = F.upper(s)
-    for spelling, stored in STATUS_SPELLINGS.items():
-        out = F.when(F.lower(s) == F.lit(spelling), F.lit(stored)).otherwise(out)
-    return out
+    cases = " ".join(f"WHEN {sql_text(k)} THEN {sql_text(v)}" for k, v in STATUS_SPELLINGS.items())
+    return f"CASE lower({s}) {cases} ELSE upper({s}) END"
+
+
+def passenger_survives(p: str) -> str:
+    return is_string(get(p, "$.uci"))
+
 
+def leg_survives(x: str, policy: str) -> str:
+    flight_is_object = f"({get(x, '$.flight', 'struct<operatingAirline: variant>')} IS NOT NULL)"
+    status = string_or_null(get(x, "$.bookingStatus"))
+    airline = string_or_null(get(x, "$.flight.operatingAirline"))
+    return (f"({flight_is_object} AND {_status_accepted(status, policy)} "
+            f"AND coalesce(length({airline}) = 2, false) "
+            f"AND {_valid_or_absent_time(get(x, '$.flight.departureDate'))} "
+            f"AND {_valid_or_absent_time(get(x, '$.flight.arrivalDate'))})")
 
-def _passenger_survives(p: Column) -> Column:
-    return _is_string(_get(p, "$.uci")).eqNullSafe(True)
 
+def _passenger_struct(p: str, policy: str) -> str:
+    return (f"named_struct('uci', {get(p, '$.uci', 'string')}, "
+            f"'age', {_age(get(p, '$.age'), policy)}, "
+            f"'passenger_type', {_passenger_type(get(p, '$.passengerType'), policy)})")
 
-def _leg_survives(x: Column, policy: str) -> Column:
-    flight_is_object = _get(x, "$.flight", "struct<operatingAirline: variant>").isNotNull()
-    status = _string_or_null(_get(x, "$.bookingStatus"))
-    airline = _string_or_null(_get(x, "$.flight.operatingAirline"))
-    ok = (flight_is_object
-          & _status_accepted(status, policy).eqNullSafe(True)
-          & (F.length(airline) == 2).eqNullSafe(True)
-          & _valid_or_absent_time(_get(x, "$.flight.departureDate"))
-          & _valid_or_absent_time(_get(x, "$.flight.arrivalDate")))
-    return ok
 
+def _leg_struct(x: str, policy: str) -> str:
+    return (f"named_struct('booking_status', {_status_stored(get(x, '$.bookingStatus', 'string'), policy)}, "
+            f"'operating_airline', {get(x, '$.flight.operatingAirline', 'string')}, "
+            f"'origin_airport', {_code(get(x, '$.flight.originAirport'), 3)}, "
+            f"'destination_airport', {_code(get(x, '$.flight.destinationAirport'), 3)}, "
+            f"'departure_date', {_leg_time(get(x, '$.flight.departureDate'))}, "
+            f"'arrival_date', {_leg_time(get(x, '$.flight.arrivalDate'))})")
 
-def _passenger_struct(p: Column, policy: str) -> Column:
-    return F.struct(
-        _get(p, "$.uci", "string").alias("uci"),
-        _age(_get(p, "$.age"), policy).alias("age"),
-        _passenger_type(_get(p, "$.passengerType"), policy).alias("passenger_type"),
-    )
 
+def surviving_passengers(p_in: str) -> str:
+    return f"filter({p_in}, p -> {passenger_survives('p')})"
 
-def _leg_struct(x: Column, policy: str) -> Column:
-    return F.struct(
-        _status_stored(_get(x, "$.bookingStatus", "string"), policy).alias("booking_status"),
-        _get(x, "$.flight.operatingAirline", "string").alias("operating_airline"),
-        _code(_get(x, "$.flight.originAirport"), 3).alias("origin_airport"),
-        _code(_get(x, "$.flight.destinationAirport"), 3).alias("destination_airport"),
-        _leg_time(_get(x, "$.flight.departureDate")).alias("departure_date"),
-        _leg_time(_get(x, "$.flight.arrivalDate")).alias("arrival_date"),
-    )
 
+def surviving_legs(l_in: str, policy: str = "coded") -> str:
+    return f"filter({l_in}, x -> {leg_survives('x', policy)})"
 
-def materialize(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+
+def materialize(df: DataFrame, keep: list[str], columns: list[Column | str]) -> DataFrame:
     """Compute ``columns`` once per row, behind an optimizer barrier.
 
     Catalyst pushes filters below projections by substituting the projected
@@ -175,66 +198,71 @@ def materialize(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFr
     once per reference. Filters are not pushed below a generator on the
     columns it produces, so the values are produced by ``inline`` over a
     one-element array: one evaluation per row, and no extra rows.
+
+    ``columns`` are Columns, or ``(sql, name)`` pairs of SQL expression text.
     """
+    if all(isinstance(c, tuple) for c in columns):
+        kept = [f"`{k}`" for k in keep]
+        fields = ", ".join(f"{sql_text(name)}, {expr}" for expr, name in columns)
+        return df.selectExpr(*kept, f"inline(array(named_struct({fields})))")
     return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def classify_booking_lines(lines: DataFrame, policy: str = "coded", line_col: str = "line",
-                           keep: list[str] | None = None) -> DataFrame:
+                           keep: list[str] | None = None, with_elements: bool = False) -> DataFrame:
     """One row per input line with its outcome.
 
     Returns the columns in ``keep`` (default: all input columns) plus
     ``error`` (null when accepted), ``event_time`` (timestamp of accepted
     lines), and ``passengers`` and ``legs`` (arrays of surviving elements, as
-    structs, on accepted lines). All work is done by built-in expressions on
-    the executors; the line is parsed once.
+    structs, on accepted lines). With ``with_elements`` the raw passenger and
+    product arrays (``passengers_in``, ``products_in``, as variants) are kept
+    too. All work is done by built-in expressions on the executors; the line
+    is parsed once.
     """
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
     keep = list(lines.columns) if keep is None else keep
-    line = F.col(line_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_SENTINEL}"]')))
-    parsed = materialize(spread_for_cpu(lines), keep, [wrapped.alias("_w")])
-
-    w = F.col("_w")
-    one_object = (w.isNotNull()
-                  & (F.array_size(_get(w, "$", "array<variant>")) == 2)
-                  & (_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE)).eqNullSafe(True)
-                  & _get(w, "$[0]", "struct<timestamp: variant>").isNotNull())
-    ts_v = _get(w, "$[0].timestamp")
-    event_time = F.when(_is_string(ts_v), parse_event_time(_get(ts_v, "$", "string")))
+    wrapped = f"try_parse_json('[' || `{line_col}` || {sql_text(',\"' + _SENTINEL + '\"]')})"
+    parsed = materialize(spread_for_cpu(lines), keep, [(wrapped, "_w")])
+
+    one_object = ("(_w IS NOT NULL AND array_size(" + get("_w", "$", "array<variant>") + ") = 2 "
+                  f"AND coalesce({get('_w', '$[1]', 'string')} = {sql_text(_SENTINEL)}, false) "
+                  f"AND {get('_w', '$[0]', 'struct<timestamp: variant>')} IS NOT NULL)")
+    ts_v = get("_w", "$[0].timestamp")
     staged = materialize(parsed, keep, [
-        one_object.alias("_object"),
-        ts_v.isNotNull().alias("_has_ts"),
-        event_time.alias("_time"),
-        _get(w, f"{_RECORD}.passengersList", "array<variant>").alias("_p_in"),
-        _get(w, f"{_RECORD}.productsList", "array<variant>").alias("_l_in"),
+        (one_object, "_object"),
+        (f"{ts_v} IS NOT NULL", "_has_ts"),
+        (f"CASE WHEN {is_string(ts_v)} THEN {event_time_sql(get(ts_v, '$', 'string'))} END", "_time"),
+        (get("_w", f"{_RECORD}.passengersList", "array<variant>"), "_p_in"),
+        (get("_w", f"{_RECORD}.productsList", "array<variant>"), "_l_in"),
     ])
-    obj, has_ts, time_ = F.col("_object"), F.col("_has_ts"), F.col("_time")
-    p_in, l_in = F.col("_p_in"), F.col("_l_in")
-    shape_error = (F.when(~obj, F.lit(INVALID_JSON))
-                   .when(~has_ts, F.lit(MISSING_TIMESTAMP))
-                   .when(time_.isNull(), F.lit(INVALID_TIMESTAMP))
-                   .when(F.coalesce(F.array_size(p_in), F.lit(0)) == 0, F.lit(NO_PASSENGER_LIST))
-                   .when(F.coalesce(F.array_size(l_in), F.lit(0)) == 0, F.lit(NO_PRODUCT_LIST)))
-    passengers = F.transform(F.filter(p_in, _passenger_survives), lambda p: _passenger_struct(p, policy))
-    legs = F.transform(F.filter(l_in, lambda x: _leg_survives(x, policy)), lambda x: _leg_struct(x, policy))
+    shape_error = (f"CASE WHEN NOT _object THEN {sql_text(INVALID_JSON)} "
+                   f"WHEN NOT _has_ts THEN {sql_text(MISSING_TIMESTAMP)} "
+                   f"WHEN _time IS NULL THEN {sql_text(INVALID_TIMESTAMP)} "
+                   f"WHEN coalesce(array_size(_p_in), 0) = 0 THEN {sql_text(NO_PASSENGER_LIST)} "
+                   f"WHEN coalesce(array_size(_l_in), 0) = 0 THEN {sql_text(NO_PRODUCT_LIST)} END")
+    passengers = f"transform({surviving_passengers('_p_in')}, p -> {_passenger_struct('p', policy)})"
+    legs = f"transform({surviving_legs('_l_in', policy)}, x -> {_leg_struct('x', policy)})"
+    raw = [("_p_in", "_p_in"), ("_l_in", "_l_in")] if with_elements else []
     survivors = materialize(staged, keep, [
-        shape_error.alias("_shape_error"),
-        time_.alias("_time"),
-        F.when(shape_error.isNull(), passengers).alias("_passengers"),
-        F.when(shape_error.isNull(), legs).alias("_legs"),
+        (shape_error, "_shape_error"),
+        ("_time", "_time"),
+        (f"CASE WHEN ({shape_error}) IS NULL THEN {passengers} END", "_passengers"),
+        (f"CASE WHEN ({shape_error}) IS NULL THEN {legs} END", "_legs"),
+        *raw,
     ])
-    error = F.coalesce(
-        F.col("_shape_error"),
-        F.when(F.array_size("_passengers") == 0, F.lit(NO_VALID_PASSENGERS))
-        .when(F.array_size("_legs") == 0, F.lit(NO_VALID_FLIGHTS)))
-    accepted = error.isNull()
+    error = (f"coalesce(_shape_error, CASE WHEN array_size(_passengers) = 0 THEN {sql_text(NO_VALID_PASSENGERS)} "
+             f"WHEN array_size(_legs) = 0 THEN {sql_text(NO_VALID_FLIGHTS)} END)")
+    accepted = f"({error}) IS NULL"
+    raw = [(f"CASE WHEN {accepted} THEN _p_in END", "passengers_in"),
+           (f"CASE WHEN {accepted} THEN _l_in END", "products_in")] if with_elements else []
     return materialize(survivors, keep, [
-        error.alias("error"),
-        F.when(accepted, F.col("_time")).alias("event_time"),
-        F.when(accepted, F.col("_passengers")).alias("passengers"),
-        F.when(accepted, F.col("_legs")).alias("legs"),
+        (error, "error"),
+        (f"CASE WHEN {accepted} THEN _time END", "event_time"),
+        (f"CASE WHEN {accepted} THEN _passengers END", "passengers"),
+        (f"CASE WHEN {accepted} THEN _legs END", "legs"),
+        *raw,
     ])
 
 

@@ -22,6 +22,7 @@ from flightlegs.schemas import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     REPORT_SCHEMA,
+    fact_schema_with,
 )
 from flightlegs.session import run_folder
 from flightlegs.sources.tables import airport_release_lines, read_booking_lines, read_passenger_legs
@@ -148,7 +149,7 @@ def write_legs_by_arrival_month(spark: SparkSession, folder: str, path: str | No
      .withColumn("arrival_month", month)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_month").parquet(target))
-    back = spark.read.schema(FACT_SCHEMA.add("arrival_month", "string")).parquet(target)
+    back = spark.read.schema(fact_schema_with("arrival_month", "string")).parquet(target)
     return back.select(*FACT_COLUMNS, "arrival_month")
 
 

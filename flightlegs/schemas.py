@@ -40,6 +40,15 @@ FACT_DDL = """
 # The leg identity: a rescheduled departure is a new leg.
 LEG_KEY = ["uci", "operating_airline", "origin_airport", "destination_airport", "departure_date"]
 
+
+
+def fact_schema_with(name: str, type_name: str) -> T.StructType:
+    """A copy of the fact schema with one more column (the original is left as is)."""
+    return T.StructType(list(FACT_SCHEMA.fields) + [T.StructField(name, _TYPES[type_name], True)])
+
+
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
+
 AIRPORT_COLUMNS = [
     "airport_id", "name", "city", "country", "iata", "icao", "latitude",
     "longitude", "altitude", "timezone_hours", "dst", "timezone_string", "type", "source",

@@ -75,3 +75,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def remove_folder_we_made(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this library created earlier in the same run.
+
+    Uses the Hadoop file system of the path, so it works on any storage the
+    cluster can write to. Never call it on a path received from a caller.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)

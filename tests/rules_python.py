@@ -188,3 +188,53 @@ def round9(text, value):
 
 def iana_zones() -> set[str]:
     return set(zoneinfo.available_timezones())
+
+
+# ---- quality counts -------------------------------------------------------------
+
+def booking_quality(lines) -> dict[tuple[str, str], int]:
+    """Counts of dropped elements and doubtful fields over accepted lines."""
+    out: dict[tuple[str, str], int] = {}
+
+    def add(k, n=1):
+        out[k] = out.get(k, 0) + n
+
+    for line in lines:
+        err, _, _, _ = classify_line(line)
+        if err:
+            continue
+        doc = json.loads(line)
+        rec = doc["event"]["DataElement"]["travelrecord"]
+        for p in rec["passengersList"]:
+            if not isinstance(p, dict) or not isinstance(p.get("uci"), str):
+                add(("passenger", "dropped"))
+                continue
+            age = p.get("age")
+            if age is None:
+                add(("age", "missing"))
+            elif _int_age(age) is None:
+                add(("age", "invalid"))
+            elif not 0 <= _int_age(age) <= 150:
+                add(("age", "out_of_range"))
+            pt = p.get("passengerType")
+            if pt is None:
+                add(("passenger_type", "missing"))
+            elif isinstance(pt, str) and pt.lower() not in ("adt", "chd"):
+                add(("passenger_type", "unknown"))
+        for x in rec["productsList"]:
+            ok = facts_of_line(json.dumps({"timestamp": "2020-01-01T00:00:00Z", "event": {"DataElement": {
+                "travelrecord": {"passengersList": [{"uci": "u"}], "productsList": [x]}}}}))
+            if not ok:
+                add(("leg", "dropped"))
+                continue
+            f = x["flight"]
+            for key, field in (("originAirport", "origin_airport"), ("destinationAirport", "destination_airport")):
+                v = f.get(key)
+                if v is None:
+                    add((field, "missing"))
+                elif not (isinstance(v, str) and len(v) == 3):
+                    add((field, "invalid"))
+            for key, field in (("departureDate", "departure_date"), ("arrivalDate", "arrival_date")):
+                if key not in f:
+                    add((field, "missing"))
+    return out
