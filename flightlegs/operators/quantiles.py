@@ -3,7 +3,7 @@
 Spark's ``percentile`` aggregate keeps every value of a group in one buffer,
 so a group holding a large share of the rows would need one task to hold it.
 Here the values are range-partitioned on ``(group, value)``: a large group is
-spread over many partitions, each sorted. The sorted data is checkpointed so
+spread over many partitions, each sorted. The sorted data is written as a staged table so
 the partition assignment is fixed, per-partition slice sizes give every slice
 its offset within its group, and a row's global rank is its offset plus its
 rank inside the slice. Only the rows at the needed ranks are kept.
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlegs.operators.joins import checked_broadcast
+from flightlegs.operators.staging import StagedTables
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group: ``group`` columns, ``n`` and one column per ``probs`` entry."""
     keyed = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (keyed.repartitionByRange(*group, "_v")
-               .select(*group, "_v", F.spark_partition_id().alias("_pid"))
-               .checkpoint(eager=True))
+    ordered = StagedTables(df.sparkSession, "percentiles").write(
+        keyed.repartitionByRange(*group, "_v").select(*group, "_v", F.spark_partition_id().alias("_pid")))
     slices = ordered.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     by_pid = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*group, "_pid", "_cnt",
