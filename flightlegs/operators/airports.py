@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlegs.functions.zones import known_zone_names, zone_name_check
-from flightlegs.operators.bookings import materialize
+from flightlegs.operators.bookings import materialize, sql_text
 from flightlegs.schemas import (
     AIRPORT_COLUMNS,
     AIRPORT_FIELD_COUNT,
@@ -58,6 +58,13 @@ INVALID_SOURCE = "Invalid source"
 INVALID_ID = "Invalid airport_id"
 
 
+def field_count_sql(line: str) -> str:
+    """SQL: number of CSV fields in ``line``; 0 for an empty line."""
+    unquoted = f"regexp_replace({line}, {sql_text(_QUOTED_RUN)}, '')"
+    return (f"CASE WHEN {line} = '' THEN 0 "
+            f"ELSE length({unquoted}) - length(replace({unquoted}, ',', '')) + 1 END")
+
+
 def field_count(line: Column) -> Column:
     """Number of CSV fields in ``line``; 0 for an empty line."""
     unquoted = F.regexp_replace(line, _QUOTED_RUN, "")
@@ -65,72 +72,71 @@ def field_count(line: Column) -> Column:
     return F.when(line == F.lit(""), F.lit(0)).otherwise(commas + 1)
 
 
-def _number(s: Column) -> Column:
-    return s.try_cast("double")
-
-
-def _in_range(x: Column, bounds: tuple[float, float]) -> Column:
+def _in_range(x: str, bounds: tuple[float, float]) -> str:
     # NaN compares larger than any number in Spark, so it fails the upper bound.
-    return (x.isNotNull() & ~F.isnan(x) & x.between(*bounds)).eqNullSafe(True)
+    lo, hi = bounds
+    return f"coalesce({x} IS NOT NULL AND NOT isnan({x}) AND {x} BETWEEN {lo} AND {hi}, false)"
 
 
-def _decimal9(text: Column, x: Column) -> Column:
+def _decimal9(text: str, x: str) -> str:
     """Half-even rounding to 9 decimals of the number as written.
 
     Rounding the decimal text (not its binary double) makes ties such as
     ``48.2027517985`` go to the even digit; text a decimal cannot hold
     (``1e400``) falls back to the double.
     """
-    exact = text.try_cast("decimal(38,18)")
-    return F.coalesce(F.bround(exact, 9), F.bround(x, 9)).cast(DECIMAL_9)
+    return (f"CAST(coalesce(bround(try_cast({text} AS DECIMAL(38,18)), 9), bround({x}, 9)) "
+            f"AS DECIMAL(38,9))")
+
+
+def _in(expr: str, values) -> str:
+    return f"coalesce({expr} IN ({', '.join(sql_text(v) for v in values)}), false)"
 
 
 def classify_airport_lines(lines: DataFrame, zones: list[str], line_col: str = "line",
                            keep: list[str] | None = None) -> DataFrame:
     """One row per line: ``keep`` columns, ``error`` and the 14 typed fields."""
     keep = list(lines.columns) if keep is None else keep
-    line = F.col(line_col)
+    options = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in _CSV_OPTIONS.items())
     parsed = materialize(lines, keep, [
-        field_count(line).alias("_n"),
-        F.from_csv(line, _RAW_SCHEMA, _CSV_OPTIONS).alias("_r"),
+        (field_count_sql(f"`{line_col}`"), "_n"),
+        (f"from_csv(`{line_col}`, {sql_text(_RAW_SCHEMA)}, map({options}))", "_r"),
     ])
-    n = F.col("_n")
-    parsed = parsed.withColumn("_zone", F.col("_r.f11"))
     # Present fields are never null: from_csv turns empty ones into null.
-    raw = {i: F.when(n > i, F.coalesce(F.col(f"_r.{name}"), F.lit("")))
-           for i, name in enumerate(_RAW_FIELDS)}
-    lat, lon, alt = _number(raw[6]), _number(raw[7]), _number(raw[8])
-    offset = _number(raw[9])
-    type_, source = F.lower(raw[12]), F.lower(raw[13])
-    airport_id = raw[0].try_cast("bigint")
-    dst = F.upper(raw[10])
-    error = (F.when((n == 0) | (n > AIRPORT_FIELD_COUNT), F.lit(INVALID_CSV))
-             .when(n == 1, F.lit(NO_NAME))
-             .when(n == 2, F.lit(NO_CITY))
-             .when(~_in_range(lat, LATITUDE_RANGE), F.lit(INVALID_LATITUDE))
-             .when(~_in_range(lon, LONGITUDE_RANGE), F.lit(INVALID_LONGITUDE))
-             .when(~_in_range(alt, ALTITUDE_RANGE), F.lit(INVALID_ALTITUDE))
-             .when(~type_.isin(*AIRPORT_TYPES).eqNullSafe(True), F.lit(INVALID_TYPE))
-             .when(~source.isin(*AIRPORT_SOURCES).eqNullSafe(True), F.lit(INVALID_SOURCE))
-             .when(airport_id.isNull(), F.lit(INVALID_ID)))
-    return materialize(parsed, keep, [
-        error.alias("error"),
-        airport_id.alias("airport_id"),
-        raw[1].alias("name"),
-        raw[2].alias("city"),
-        raw[3].alias("country"),
-        F.when(F.length(raw[4]) == 3, raw[4]).alias("iata"),
-        F.when(F.length(raw[5]) == 4, raw[5]).alias("icao"),
-        _decimal9(raw[6], lat).alias("latitude"),
-        _decimal9(raw[7], lon).alias("longitude"),
-        _decimal9(raw[8], alt).alias("altitude"),
-        F.when(_in_range(offset, UTC_OFFSET_RANGE), _decimal9(raw[9], offset)).alias("timezone_hours"),
-        F.when(dst.isin(*DST_CODES), dst).alias("dst"),
-        F.when(F.expr(zone_name_check("_zone", zones)), raw[11]).alias("timezone_string"),
-        type_.alias("type"),
-        source.alias("source"),
-        n.alias("field_count"),
-        F.array(*[raw[i] for i in range(AIRPORT_FIELD_COUNT)]).alias("raw_fields"),
+    raw = {i: f"CASE WHEN _n > {i} THEN coalesce(_r.{name}, '') END" for i, name in enumerate(_RAW_FIELDS)}
+    staged = materialize(parsed, keep, [
+        ("_n", "_n"),
+        *[(raw[i], f"_f{i}") for i in range(AIRPORT_FIELD_COUNT)],
+        *[(f"try_cast({raw[i]} AS DOUBLE)", f"_d{i}") for i in (6, 7, 8, 9)],
+    ])
+    type_, source, dst = "lower(_f12)", "lower(_f13)", "upper(_f10)"
+    error = (f"CASE WHEN _n = 0 OR _n > {AIRPORT_FIELD_COUNT} THEN {sql_text(INVALID_CSV)} "
+             f"WHEN _n = 1 THEN {sql_text(NO_NAME)} "
+             f"WHEN _n = 2 THEN {sql_text(NO_CITY)} "
+             f"WHEN NOT {_in_range('_d6', LATITUDE_RANGE)} THEN {sql_text(INVALID_LATITUDE)} "
+             f"WHEN NOT {_in_range('_d7', LONGITUDE_RANGE)} THEN {sql_text(INVALID_LONGITUDE)} "
+             f"WHEN NOT {_in_range('_d8', ALTITUDE_RANGE)} THEN {sql_text(INVALID_ALTITUDE)} "
+             f"WHEN NOT {_in(type_, AIRPORT_TYPES)} THEN {sql_text(INVALID_TYPE)} "
+             f"WHEN NOT {_in(source, AIRPORT_SOURCES)} THEN {sql_text(INVALID_SOURCE)} "
+             f"WHEN try_cast(_f0 AS BIGINT) IS NULL THEN {sql_text(INVALID_ID)} END")
+    return materialize(staged, keep, [
+        (error, "error"),
+        ("try_cast(_f0 AS BIGINT)", "airport_id"),
+        ("_f1", "name"),
+        ("_f2", "city"),
+        ("_f3", "country"),
+        ("CASE WHEN length(_f4) = 3 THEN _f4 END", "iata"),
+        ("CASE WHEN length(_f5) = 4 THEN _f5 END", "icao"),
+        (_decimal9("_f6", "_d6"), "latitude"),
+        (_decimal9("_f7", "_d7"), "longitude"),
+        (_decimal9("_f8", "_d8"), "altitude"),
+        (f"CASE WHEN {_in_range('_d9', UTC_OFFSET_RANGE)} THEN {_decimal9('_f9', '_d9')} END", "timezone_hours"),
+        (f"CASE WHEN {_in(dst, DST_CODES)} THEN {dst} END", "dst"),
+        (f"CASE WHEN {zone_name_check('_f11', zones)} THEN _f11 END", "timezone_string"),
+        (type_, "type"),
+        (source, "source"),
+        ("_n", "field_count"),
+        ("array(" + ", ".join(f"_f{i}" for i in range(AIRPORT_FIELD_COUNT)) + ")", "raw_fields"),
     ])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightlegs.functions.calendar import in_utc_days, local_date, season_of, weekday_of
 from flightlegs.functions.geo import haversine_km
-from flightlegs.operators.joins import checked_broadcast
+from flightlegs.operators.joins import checked_broadcast, is_small
 
 HOME_COUNTRY = "Netherlands"
 HOME_AIRLINE = "KL"
@@ -91,8 +91,11 @@ def pair_airports(rows: DataFrame, airports: DataFrame, origin_country: str | No
     """Inner-join fact rows with their origin (of ``origin_country``, or any)
     and zoned destination airports; duplicate codes multiply rows."""
     rows = rows.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-    origin = checked_broadcast(origin_airports(airports, origin_country))
-    destination = checked_broadcast(destination_airports(airports))
+    origin = origin_airports(airports, origin_country)
+    destination = destination_airports(airports)
+    if is_small(airports):
+        # Both roles are subsets of the checked dimension.
+        origin, destination = F.broadcast(origin), F.broadcast(destination)
     return rows.join(origin, "origin_airport").join(destination, "destination_airport")
 
 
