@@ -12,6 +12,7 @@ from flightlegs.functions.calendar import in_utc_days, weekday_of
 from flightlegs.operators.joins import checked_broadcast
 from flightlegs.operators.quantiles import exact_percentiles
 from flightlegs.operators.report import HOME_AIRLINE, HOME_COUNTRY, pair_airports
+from flightlegs.operators.scans import PID, carry_from_earlier_slices, next_in_key, range_slices, slice_window
 from flightlegs.schemas import LEG_KEY
 
 CONFIRMED = "CONFIRMED"
@@ -60,14 +61,18 @@ def cancellation_rate_by_country(latest: DataFrame, airports: DataFrame, first_d
 
 
 def status_transitions(facts: DataFrame) -> DataFrame:
-    """Consecutive status pairs within each leg's distinct (time, status) history."""
+    """Consecutive status pairs within each leg's distinct (time, status) history.
+
+    The history is scanned in slices (``flightlegs.operators.scans``), so a
+    leg with a very long history is split over many tasks.
+    """
     history = facts.select(*LEG_KEY, "timestamp", "booking_status").distinct()
-    w = Window.partitionBy(*LEG_KEY).orderBy("timestamp", "booking_status")
-    steps = history.select(F.col("booking_status").alias("from_status"),
-                           F.lead("booking_status").over(w).alias("to_status"),
-                           F.lead("timestamp").over(w).alias("_next"))
-    return (steps.where(F.col("_next").isNotNull())
-            .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
+    order = ["timestamp", "booking_status"]
+    sliced = range_slices(history, LEG_KEY, order, "status-history")
+    steps = next_in_key(sliced, LEG_KEY, order, ["timestamp", "booking_status"])
+    return (steps.where(F.col("next_timestamp").isNotNull())
+            .groupBy(F.col("booking_status").alias("from_status"), F.col("next_booking_status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def lead_days(facts: DataFrame, airports: DataFrame) -> DataFrame:
@@ -127,15 +132,30 @@ def passenger_trips(latest: DataFrame, gap_hours: int = 48) -> DataFrame:
     largest arrival so far. The largest arrival over *all* earlier legs gives
     the same boundaries as over the current trip only: every earlier trip
     ended more than ``gap_hours`` before the current one began.
+
+    The legs are scanned in slices (``flightlegs.operators.scans``): the
+    running maximum of arrivals and the running count of trip starts are
+    computed inside each slice and completed with the values carried from
+    the passenger's earlier slices, so one passenger's legs are never
+    gathered into a single task.
     """
-    rows = _confirmed(latest).dropna(subset=["departure_date", "arrival_date"])
+    rows = _confirmed(latest).dropna(subset=["departure_date", "arrival_date"]).select(
+        "uci", "departure_date", "arrival_date", "origin_airport", "destination_airport")
     order = ["departure_date", "arrival_date", "origin_airport", "destination_airport"]
-    w = Window.partitionBy("uci").orderBy(*order)
+    sliced = range_slices(rows, ["uci"], order, "trip-legs")
+    w = slice_window(["uci"], order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max("arrival_date").over(before)
-    starts = F.when(prev_max.isNull() | (_micros_between(F.col("departure_date"), prev_max)
-                                         > gap_hours * 3600 * 1_000_000), 1).otherwise(0)
-    tagged = rows.withColumn("_start", starts).withColumn("_trip", F.sum("_start").over(w))
+    carried_max = carry_from_earlier_slices(sliced, ["uci"], F.col("arrival_date"), F.max)
+    with_prev = (sliced.join(carried_max, [PID, "uci"])
+                 .withColumn("_prev", F.greatest(F.max("arrival_date").over(before), F.col("_carry")))
+                 .drop("_carry"))
+    gap = gap_hours * 3600 * 1_000_000
+    starts = with_prev.withColumn("_start", F.when(
+        F.col("_prev").isNull() | (_micros_between(F.col("departure_date"), F.col("_prev")) > gap), 1).otherwise(0))
+    carried_count = carry_from_earlier_slices(starts, ["uci"], F.col("_start"), F.sum)
+    tagged = (starts.join(carried_count, [PID, "uci"])
+              .withColumn("_trip", F.coalesce(F.col("_carry"), F.lit(0))
+                          + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     key = F.struct(*[F.col(c) for c in order])
     return tagged.groupBy("uci", "_trip").agg(
         F.min("departure_date").alias("trip_start"),
