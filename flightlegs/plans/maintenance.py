@@ -141,18 +141,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
     try:
-        spark.read.parquet(path).schema  # noqa: B018
-        return True
+        return len(spark.read.parquet(path).columns) > 0
     except Exception:
         return False
 
 
-def resume_booking_load(spark: SparkSession, folder: str, lines_per_chunk: int = 1000) -> DataFrame:
+def resume_booking_load(spark: SparkSession, folder: str, chunks: int = 4,
+                        lines_per_chunk: int | None = None) -> DataFrame:
     """The booking load run in chunks, interrupted after one chunk and
-    restarted to completion; returns the committed facts."""
+    restarted to completion; returns the committed facts.
+
+    Without ``lines_per_chunk`` the lines are cut into about ``chunks``
+    chunks.
+    """
     prepare(spark)
     target = run_folder(spark, "resumable-load")
     lines = read_booking_lines(spark, folder)
+    if lines_per_chunk is None:
+        lines_per_chunk = max(1, -(-lines.count() // chunks))
     resumable_booking_load(spark, lines, target, lines_per_chunk, max_chunks=1)
     while not resumable_booking_load(spark, lines, target, lines_per_chunk):
         pass
