@@ -147,3 +147,17 @@ def load_airport_file(spark: SparkSession, folder: str, release: str = DEFAULT_R
 def reject_airport_lines(spark: SparkSession, folder: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """The airports error table written by the load (read back)."""
     return spark.table(f"{_loaded_airports(spark, folder, release)}.airports_error")
+
+
+def load_booking_files(spark: SparkSession, paths: str | list[str], database: str, policy: str = "coded",
+                       glob_filter: str | None = None) -> None:
+    """Load raw feed files (JSON Lines) from folders, globs or storage URIs.
+
+    Every line is read as text, blank lines included, and goes to exactly one
+    of ``<database>.bookings`` or ``<database>.bookings_error``. Folders are
+    read recursively; ``glob_filter`` restricts file names (e.g. ``*.json``).
+    """
+    prepare(spark)
+    from flightlegs.sources.tables import read_booking_text
+    lines = read_booking_text(spark, paths, recursive=True, glob_filter=glob_filter)
+    load_bookings(spark, lines, database, policy)
