@@ -12,7 +12,13 @@ from flightlegs.functions.calendar import in_utc_days, weekday_of
 from flightlegs.operators.joins import checked_broadcast
 from flightlegs.operators.quantiles import exact_percentiles
 from flightlegs.operators.report import HOME_AIRLINE, HOME_COUNTRY, pair_airports
-from flightlegs.operators.scans import PID, carry_from_earlier_slices, next_in_key, range_slices, slice_window
+from flightlegs.operators.scans import (
+    carry_from_earlier_slices,
+    join_on_slices,
+    next_in_key,
+    range_slices,
+    slice_window,
+)
 from flightlegs.schemas import LEG_KEY
 
 CONFIRMED = "CONFIRMED"
@@ -146,14 +152,14 @@ def passenger_trips(latest: DataFrame, gap_hours: int = 48) -> DataFrame:
     w = slice_window(["uci"], order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     carried_max = carry_from_earlier_slices(sliced, ["uci"], F.col("arrival_date"), F.max)
-    with_prev = (sliced.join(carried_max, [PID, "uci"])
+    with_prev = (join_on_slices(sliced, carried_max, ["uci"])
                  .withColumn("_prev", F.greatest(F.max("arrival_date").over(before), F.col("_carry")))
                  .drop("_carry"))
     gap = gap_hours * 3600 * 1_000_000
     starts = with_prev.withColumn("_start", F.when(
         F.col("_prev").isNull() | (_micros_between(F.col("departure_date"), F.col("_prev")) > gap), 1).otherwise(0))
     carried_count = carry_from_earlier_slices(starts, ["uci"], F.col("_start"), F.sum)
-    tagged = (starts.join(carried_count, [PID, "uci"])
+    tagged = (join_on_slices(starts, carried_count, ["uci"])
               .withColumn("_trip", F.coalesce(F.col("_carry"), F.lit(0))
                           + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     key = F.struct(*[F.col(c) for c in order])

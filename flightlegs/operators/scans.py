@@ -39,6 +39,16 @@ def carry_from_earlier_slices(sliced: DataFrame, key: list[str], value: Column,
     return per_slice.select(PID, *key, combine("_slice").over(earlier).alias("_carry"))
 
 
+def join_on_slices(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``_pid`` and ``key`` with nulls equal to nulls (keys such as an
+    airport code may be null)."""
+    cols = [PID, *key]
+    renamed = right.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(cols)],
+                           *[c for c in right.columns if c not in cols])
+    cond = [left[c].eqNullSafe(renamed[f"_r{i}"]) for i, c in enumerate(cols)]
+    return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(cols))])
+
+
 def next_in_key(sliced: DataFrame, key: list[str], order: list[str], values: list[str]) -> DataFrame:
     """Adds ``next_<v>`` for each of ``values``: the value on the next row of
     the same key in ``order`` (null on a key's last row)."""
@@ -51,7 +61,7 @@ def next_in_key(sliced: DataFrame, key: list[str], order: list[str], values: lis
     later = Window.partitionBy(*key).orderBy(PID)
     following = firsts.select(PID, *key, *[F.lead(f"_first_{v}").over(later).alias(f"_follow_{v}")
                                            for v in values])
-    joined = local.join(following, [PID, *key], "left")
+    joined = join_on_slices(local, following, key, "left")
     last = F.col("_rn") == F.col("_n")
     out = joined.select(*sliced.columns, *[F.when(last, F.col(f"_follow_{v}")).otherwise(F.col(f"_lead_{v}"))
                                            .alias(f"next_{v}") for v in values])

@@ -72,11 +72,15 @@ def _brute_transitions(rows):
     return out
 
 
-def test_hot_passenger_split_over_slices(spark):
+import pytest
+
+
+@pytest.mark.parametrize("partitions", ["5", "13", "29"])
+def test_hot_passenger_split_over_slices(spark, partitions):
     configure_session(spark)
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
                                               "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         rows = _legs()
