@@ -34,7 +34,6 @@ from flightlegs.schemas import (
     AIRPORT_SOURCES,
     AIRPORT_TYPES,
     ALTITUDE_RANGE,
-    DECIMAL_9,
     DST_CODES,
     LATITUDE_RANGE,
     LONGITUDE_RANGE,

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlegs.operators.joins import MAX_BROADCAST_ROWS, checked_broadcast
+from flightlegs.operators.joins import MAX_BROADCAST_ROWS
 from flightlegs.operators.staging import StagedTables
 
 CHECKPOINT_EVERY = 3
@@ -73,10 +73,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
 
     A node without out-edges gets one link with a null target; the mass sent
     along null links is the dangling mass, spread over all nodes with a window
-    total. Each round thus reads the previous scores once, so
-    ``rounds_per_check`` rounds chain into one job; the result is then written
-    as a staged table, and iteration stops once the L1 change per round is
-    below ``tol``.
+    total. Every node also gets a zero-weight link to itself, so every node
+    appears in a round's aggregated inflow and no join back to the node list
+    is needed: a round is a broadcast join, one aggregation and one window
+    over the (bounded) node set. Each round reads the previous scores once,
+    so ``rounds_per_check`` rounds chain into one job; the result is then
+    written as a staged table, and iteration stops once the L1 change per
+    round is below ``tol``.
     """
     spark = edges.sparkSession
     stage = StagedTables(spark, "pagerank", keep_last=3)
@@ -89,8 +92,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     dangling = (nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
                 .select(F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"),
                         F.lit(1.0).alias("share")))
-    links = stage.write(real.unionByName(dangling))
-    node_list = checked_broadcast(nodes)
+    present = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
+    links = stage.write(real.unionByName(dangling).unionByName(present))
     everyone = Window.partitionBy(F.lit(0))
 
     def step(scores: DataFrame) -> DataFrame:
@@ -98,12 +101,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
                            links.src == scores.node)
                 .groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
         spread = sent.withColumn("_dmass", F.sum(F.when(F.col("dst").isNull(), F.col("_in"))).over(everyone))
-        per_node = spread.where(F.col("dst").isNotNull())
-        base = node_list.join(per_node, node_list.node == per_node.dst, "full_outer")
-        return base.select(F.coalesce("node", "dst").alias("node"), "_in", "_dmass").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * (
-                F.coalesce("_in", F.lit(0.0)) + F.coalesce("_dmass", F.max("_dmass").over(everyone), F.lit(0.0))
-                / F.lit(n))).alias("score"))
+        return spread.where(F.col("dst").isNotNull()).select(
+            F.col("dst").alias("node"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (
+                F.col("_in") + F.coalesce("_dmass", F.lit(0.0)) / F.lit(n))).alias("score"))
 
     scores = stage.write(nodes.select("node", F.lit(1.0 / n).alias("score")), rolling=True)
     rounds = 0
