@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analysis jobs, at default parameters.
+"""Expected-result SQL (DuckDB dialect) for the analysis jobs, at default parameters.
 
 Statements read ``passenger_legs`` and ``airport_lines`` registered as views
 and state what the matching job in ``flightlegs.plans.analysis`` returns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs, at default parameters.
+"""Expected-result SQL (DuckDB dialect) for the report jobs, at default parameters.
 
 Each statement reads the input tables registered as views under their own
 names (``passenger_legs``, ``airport_lines``) and states what the matching job

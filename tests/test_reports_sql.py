@@ -1,4 +1,4 @@
-"""Report jobs against reference SQL run by DuckDB over the same tables."""
+"""Report jobs against expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
