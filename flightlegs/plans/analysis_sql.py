@@ -177,3 +177,49 @@ SELECT uci, list_sort(list_distinct(list(age) FILTER (WHERE age IS NOT NULL))) A
        list_sort(list_distinct(list(upper(passenger_type)) FILTER (WHERE passenger_type IS NOT NULL))) AS types
 FROM passenger_legs GROUP BY uci
 HAVING count(DISTINCT age) > 1 OR count(DISTINCT upper(passenger_type)) > 1"""
+
+CLUSTERED_LEGS_SQL = "SELECT * FROM passenger_legs"
+
+LEGS_BY_ARRIVAL_MONTH_SQL = """
+SELECT *, strftime(timezone('UTC', arrival_date), '%Y-%m') AS arrival_month FROM passenger_legs"""
+
+_AIRPORT_VALUES = ("name, city, country, iata, icao, latitude, longitude, altitude, timezone_hours, dst, "
+                   "timezone_string, type, source")
+
+_RELEASES_CTE = _with(clean_airports_cte("2024-09", "old_"), clean_airports_cte("2025-03", "new_")) + f""",
+old_by_id AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY line_no DESC)
+              AS rn FROM old_airports) WHERE rn = 1),
+new_by_id AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY line_no DESC)
+              AS rn FROM new_airports) WHERE rn = 1)"""
+
+MERGE_AIRPORT_RELEASE_SQL = _RELEASES_CTE + f"""
+SELECT airport_id, {_AIRPORT_VALUES}, '2025-03' AS release FROM new_by_id
+UNION ALL
+SELECT airport_id, {_AIRPORT_VALUES}, '2024-09' AS release FROM old_by_id
+WHERE airport_id NOT IN (SELECT airport_id FROM new_by_id)"""
+
+AIRPORT_RELEASE_DIFF_SQL = _RELEASES_CTE + """
+SELECT coalesce(o.airport_id, n.airport_id) AS airport_id,
+       CASE WHEN o.airport_id IS NULL THEN 'added' WHEN n.airport_id IS NULL THEN 'removed' ELSE 'changed' END
+           AS change,
+       CASE WHEN o.airport_id IS NULL OR n.airport_id IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_sort(list_filter([
+           CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+           CASE WHEN o.city IS DISTINCT FROM n.city THEN 'city' END,
+           CASE WHEN o.country IS DISTINCT FROM n.country THEN 'country' END,
+           CASE WHEN o.iata IS DISTINCT FROM n.iata THEN 'iata' END,
+           CASE WHEN o.icao IS DISTINCT FROM n.icao THEN 'icao' END,
+           CASE WHEN o.latitude IS DISTINCT FROM n.latitude THEN 'latitude' END,
+           CASE WHEN o.longitude IS DISTINCT FROM n.longitude THEN 'longitude' END,
+           CASE WHEN o.altitude IS DISTINCT FROM n.altitude THEN 'altitude' END,
+           CASE WHEN o.timezone_hours IS DISTINCT FROM n.timezone_hours THEN 'timezone_hours' END,
+           CASE WHEN o.dst IS DISTINCT FROM n.dst THEN 'dst' END,
+           CASE WHEN o.timezone_string IS DISTINCT FROM n.timezone_string THEN 'timezone_string' END,
+           CASE WHEN o.type IS DISTINCT FROM n.type THEN 'type' END,
+           CASE WHEN o.source IS DISTINCT FROM n.source THEN 'source' END], lambda x: x IS NOT NULL)) END
+           AS changed_columns
+FROM old_by_id o FULL OUTER JOIN new_by_id n ON o.airport_id = n.airport_id
+WHERE o.airport_id IS NULL OR n.airport_id IS NULL
+   OR (o.name, o.city, o.country, o.iata, o.icao, o.latitude, o.longitude, o.altitude, o.timezone_hours, o.dst,
+       o.timezone_string, o.type, o.source) IS DISTINCT FROM
+      (n.name, n.city, n.country, n.iata, n.icao, n.latitude, n.longitude, n.altitude, n.timezone_hours, n.dst,
+       n.timezone_string, n.type, n.source)"""

@@ -12,7 +12,15 @@ from __future__ import annotations
 _FIELD_RE = '(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
 
 
-def clean_airports_cte(release: str = "2025-03") -> str:
+def clean_airports_cte(release: str = "2025-03", prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>airports``: the cleaned rows of one release."""
+    return _clean_airports_cte(release).replace("airport_fields", f"{prefix}airport_fields") \
+        .replace("airport_checked", f"{prefix}airport_checked") \
+        .replace("airport_classified", f"{prefix}airport_classified") \
+        .replace("\nairports AS (", f"\n{prefix}airports AS (")
+
+
+def _clean_airports_cte(release: str) -> str:
     return f"""
 airport_fields AS (
     SELECT line_no, line,
