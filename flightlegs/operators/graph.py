@@ -1,9 +1,7 @@
 """Graph algorithms as iterative DataFrame jobs.
 
-* ``connected_components``: minimum-label propagation with pointer jumping
-  (each round a vertex takes the smallest label among itself and its
-  neighbours, then the label of its label), which needs O(log n) rounds on
-  long chains instead of O(diameter).
+* ``connected_components``: alternating large-star and small-star steps, which
+  need a few dozen rounds at most even on long, badly numbered chains.
 * ``pagerank``: power iteration with uniform redistribution of the score of
   nodes without out-edges.
 * ``bfs_hops``: frontier expansion from one start node.
@@ -15,14 +13,14 @@ a lost executor never recomputes earlier rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlegs.operators.joins import MAX_BROADCAST_ROWS
 from flightlegs.operators.staging import StagedTables
 
-CHECKPOINT_EVERY = 3
-
 
 def star_edges(groups: DataFrame, group: str, member: str) -> DataFrame:
     """Undirected edges linking each member of a group to the group's
@@ -35,36 +33,59 @@ def star_edges(groups: DataFrame, group: str, member: str) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest vertex id reachable from each vertex.
 
-    ``vertices`` has column ``vertex``; ``edges`` has ``src, dst`` in both
-    directions. Each round is one checkpointed job; the number of labels that
-    went down is counted on the checkpointed result.
+    ``vertices`` has column ``vertex``; ``edges`` has ``src, dst`` in either or
+    both directions. Two steps alternate until the links stop changing:
+
+    * large star: every vertex links its larger neighbours to its smallest
+      neighbour (or itself);
+    * small star: every vertex links its smaller neighbours and itself to the
+      smallest of them.
+
+    Both keep the components as they are and pull each one towards a star
+    around its smallest vertex, in O(log^2 n) steps whatever the numbering. A
+    step never holds more links than the one before, and a vertex's
+    neighbours are only aggregated and joined, never gathered in one place.
     """
     stage = StagedTables(edges.sparkSession, "components", keep_last=3)
-    edges = stage.write(edges)
-    labels = stage.write(vertices.select("vertex", F.col("vertex").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = (edges.join(labels, edges.src == labels.vertex)
-                   .select(F.col("dst").alias("vertex"), "label", F.lit(None).cast(labels.schema["label"].dataType)
-                           .alias("old")))
-        current = labels.select("vertex", "label", F.col("label").alias("old"))
-        best = (current.unionByName(offered).groupBy("vertex")
-                .agg(F.min("label").alias("label"), F.min("old").alias("old")))
-        # Pointer jumping: also take the label of the label.
-        hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-        jumped = stage.write(best.join(hop, best.label == hop._v, "left")
-                             .select("vertex", F.least(F.col("label"), F.coalesce("_l", "label")).alias("label"),
-                                     "old"), rolling=True)
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.select("vertex", "label")
-        if changed == 0:
+    links = stage.write(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+                        .distinct(), rolling=True)
+    state = _links_state(links)
+    while state[0] > 0:
+        links = stage.write(_small_star(_large_star(links)), rolling=True)
+        previous, state = state, _links_state(links)
+        if state == previous:
             break
-    return labels.withColumnRenamed("label", "component")
+    return (vertices.select("vertex").distinct().join(links, F.col("vertex") == F.col("high"), "left")
+            .select("vertex", F.coalesce("low", "vertex").alias("component")))
+
+
+def _links_state(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum, which change whenever a link does."""
+    digest = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("high").alias("u"), F.col("low").alias("v")).unionByName(
+        links.select(F.col("low").alias("u"), F.col("high").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Only larger neighbours move, and those are the links with u as their low end.
+    return (links.join(smallest, F.col("low") == F.col("u"))
+            .select("high", F.col("m").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy(F.col("high").alias("u")).agg(F.min("low").alias("m"))
+    moved = (links.join(smallest, F.col("high") == F.col("u")).where(F.col("low") != F.col("m"))
+             .select(F.col("low").alias("high"), F.col("m").alias("low")))
+    return smallest.select(F.col("u").alias("high"), F.col("m").alias("low")).unionByName(moved).distinct()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              rounds_per_check: int = 10) -> DataFrame:
     """``node, score`` for a weighted directed graph ``src, dst, weight``.
 
@@ -79,7 +100,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     over the (bounded) node set. Each round reads the previous scores once,
     so ``rounds_per_check`` rounds chain into one job; the result is then
     written as a staged table, and iteration stops once the L1 change per
-    round is below ``tol``.
+    round is below ``tol``. The change shrinks by the factor ``damping`` each
+    round, so a ``damping`` below 1 always gets there.
     """
     spark = edges.sparkSession
     stage = StagedTables(spark, "pagerank", keep_last=3)
@@ -107,35 +129,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
                 F.col("_in") + F.coalesce("_dmass", F.lit(0.0)) / F.lit(n))).alias("score"))
 
     scores = stage.write(nodes.select("node", F.lit(1.0 / n).alias("score")), rolling=True)
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         previous = scores
         chained = scores
         for _ in range(rounds_per_check):
             chained = step(chained)
-            rounds += 1
         scores = stage.write(chained, rolling=True)
         delta = (scores.join(previous.withColumnRenamed("score", "_old"), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-        if delta is not None and delta < tol * rounds_per_check:
-            break
-    return scores
+        if delta is None or delta < tol * rounds_per_check:
+            return scores
 
 
-def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start: str) -> DataFrame:
     """``node, hops``: fewest edges from ``start`` to every reachable node."""
     spark = edges.sparkSession
     stage = StagedTables(spark, "bfs", keep_last=4)
     edges = stage.write(edges.select("src", "dst").distinct())
     visited = stage.write(spark.createDataFrame([(start, 0)], "node string, hops int"))
     frontier = visited
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         reached = stage.write(edges.join(frontier.select(F.col("node").alias("src")), "src")
                               .select(F.col("dst").alias("node")).distinct()
                               .join(visited, "node", "left_anti")
                               .select("node", F.lit(hops).alias("hops")), rolling=True)
-        if reached.limit(1).count() == 0:
-            break
+        if reached.isEmpty():
+            return visited
         visited = stage.write(visited.unionByName(reached), rolling=True)
         frontier = reached
-    return visited

@@ -26,6 +26,29 @@ def test_components_on_made_up_groups(spark):
     assert edges.count() == 2 * (1 + 1 + 2 + 0 + 1)
 
 
+def test_long_badly_numbered_chain_is_one_component(spark):
+    configure_session(spark)
+    order = [0, *range(999, 0, -1)]  # made-up chain 0, 999, 998, ..., 1
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    vertices = spark.range(1001).select(F.col("id").alias("vertex"))
+    got = {r.vertex: r.component for r in G.connected_components(vertices, edges).collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 1000: 1000}
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    configure_session(spark)
+    rng = np.random.default_rng(5)
+    pairs = [tuple(map(int, p)) for p in rng.integers(0, 300, (220, 2))]
+    label = list(range(300))
+    for a, b in pairs * 300:
+        if label[a] != label[b]:
+            label[a] = label[b] = min(label[a], label[b])
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    vertices = spark.range(300).select(F.col("id").alias("vertex"))
+    got = {r.vertex: r.component for r in G.connected_components(vertices, edges).collect()}
+    assert [got[v] for v in range(300)] == label
+
+
 def test_travel_parties_match_union_find(spark, medium):
     got = {r.uci: (r.party, r.party_size) for r in network.travel_party_components(spark, medium).collect()}
     from flightlegs.operators.bookings import classify_booking_lines
