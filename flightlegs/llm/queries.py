@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlegs.llm import exact_dedup
+from flightlegs.llm import exact_dedup, ngram_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the copy that stays, the size of its group and its digest."""
     return exact_dedup.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles overlap by 85 % or more."""
+    return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"), size=4, percent=85)
