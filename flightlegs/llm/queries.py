@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlegs.llm import exact_dedup, ngram_join
+from flightlegs.llm import exact_dedup, license_scan, ngram_join, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the copy that stays, the size of its group and its digest."""
     return exact_dedup.duplicate_groups(_table(spark, folder, "documents"))
@@ -19,3 +26,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles overlap by 85 % or more."""
     return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and sentences in every document."""
+    return license_scan.scan_licences(_table(spark, folder, "documents"))

@@ -58,20 +58,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse: bytes a to b hash to ``(sums[b] - sums[a]) * inverses[a]``."""
     inverse = pow(_BASE, -1, 1 << 64)
     return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, b, np.uint64)]))
                  for b in (_BASE, inverse))
 
 
-@lru_cache(maxsize=4)
-def _byte_codes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A random code for each byte, the same for A-Z as for a-z, and which bytes separate words."""
+@lru_cache(maxsize=1)
+def byte_codes() -> np.ndarray:
+    """A random code for each byte, the same for A-Z as for a-z."""
     codes = mixed(np.arange(1, 257, dtype=np.uint64))
     codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    return codes
+
+
+@lru_cache(maxsize=4)
+def _separating(separators: bytes) -> np.ndarray:
     between = np.zeros(256, bool)
     between[list(separators)] = True
-    return codes, between
+    return between
 
 
 @dataclass
@@ -84,22 +90,29 @@ class Words:
     first: np.ndarray
 
 
-def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Split texts at ``separators`` and hash each word, with A-Z taken as a-z."""
+def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, longest: int | None = None) -> Words:
+    """Split texts at ``separators`` and hash each word, with A-Z taken as a-z.
+
+    Words of more than ``longest`` bytes are cut into several.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64))
-    codes, between = _byte_codes(separators)
+    codes, between = byte_codes(), _separating(separators)
     inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    begins, stops = inside.copy(), inside
+    begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
-    stops = inside.copy()
     stops[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    powers, inverses = _powers(1 << int(len(data)).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * powers[:len(data)], dtype=np.uint64)])
+    if longest:
+        parts = (ends - starts - 1) // longest + 1
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + longest * number
+        ends = np.minimum(starts + longest, np.repeat(ends, parts))
+    factors, inverses = powers(1 << int(len(data)).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * factors[:len(data)], dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
