@@ -8,13 +8,14 @@ hundreds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text bytes handled at once; work arrays take about 30 times as much.
 CHUNK_BYTES = 2_000_000
@@ -39,6 +40,15 @@ def text_chunks(batches, column: str, max_bytes: int = CHUNK_BYTES) -> Iterator[
                 yield batch.slice(a, b - a)
 
 
+def keep_rows(rows: DataFrame, text_col: str, keep: Callable[[pa.Array], np.ndarray],
+              max_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The ``rows``, with all columns, for whose texts ``keep`` says so. Nothing is shuffled."""
+    def run(batches):
+        for batch in text_chunks(batches, text_col, max_bytes):
+            yield batch.filter(pa.array(keep(batch[text_col]), pa.bool_()))
+    return rows.mapInArrow(run, rows.schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and the n + 1 places where texts begin and end. Null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -74,10 +84,12 @@ def byte_codes() -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _separating(separators: bytes) -> np.ndarray:
-    between = np.zeros(256, bool)
-    between[list(separators)] = True
-    return between
+def _kinds(separators: bytes, marks: bytes) -> np.ndarray:
+    """0 for bytes between words, 2 for marks, 1 for all others."""
+    kinds = np.ones(256, np.uint8)
+    kinds[list(separators)] = 0
+    kinds[list(marks)] = 2
+    return kinds
 
 
 @dataclass
@@ -90,22 +102,21 @@ class Words:
     first: np.ndarray
 
 
-def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, longest: int | None = None) -> Words:
+def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, longest: int | None = None, marks: bytes = b"") -> Words:
     """Split texts at ``separators`` and hash each word, with A-Z taken as a-z.
 
-    Words of more than ``longest`` bytes are cut into several.
+    Words of more than ``longest`` bytes are cut into several. Runs of
+    ``marks`` are words of their own.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64))
-    codes, between = byte_codes(), _separating(separators)
-    inside = ~between[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1] | edge[1:-1]
-    stops[:-1] &= ~inside[1:] | edge[1:-1]
+    codes, kinds = byte_codes(), _kinds(separators, marks)[data]
+    change = np.ones(len(data) + 1, bool)
+    change[1:-1] = kinds[1:] != kinds[:-1]
+    change[offsets] = True
+    begins, stops = change[:-1] & (kinds > 0), change[1:] & (kinds > 0)
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     if longest:
         parts = (ends - starts - 1) // longest + 1
