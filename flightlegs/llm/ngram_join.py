@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlegs.llm.shingles import EIGHTHS, Rarity, measure_rarity, run_hashes, shingles_of
@@ -162,43 +162,37 @@ class NgramJoin:
         return self.stage.write(self.texts.mapInArrow(_describe(shared, self.size, self.percent), SETS))
 
     def postings(self, classes: DataFrame) -> DataFrame:
-        """The posted tokens that several classes have, with what filters need to know of the class.
-
-        ``place`` counts all n-grams of the class before this one, ``shared``
-        only those that another class posted too.
-        """
+        """The posted tokens that several classes have, with their place in the class's set and its size."""
         rows = (classes.select("id", "prefix").mapInArrow(_post, "token long, id long, place int")
                 .repartition("token").sortWithinPartitions("token")
                 .mapInArrow(_shared_only, "token long, id long, place int"))
-        before = F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1
-        return self.stage.write(rows.withColumn("shared", before)
-                                .join(classes.select("id", "n", "matches", "rare"), "id"))
+        return self.stage.write(rows.join(classes.select("id", "n", "matches", "rare"), "id"))
 
     def enough(self, overlap: str) -> Column:
         """Whether an overlap links two sets ``a`` and ``b``."""
         return F.expr(f"{100 + self.percent} * ({overlap}) >= {self.percent} * (a.n + b.n)")
 
-    def may_link(self) -> Column:
-        """Whether the lengths, and the places of a shared token, leave room for enough overlap.
+    def may_meet_first(self) -> Column:
+        """Whether two classes can link if this token is the first they share.
 
-        Common n-grams that come before this one were posted by both classes,
-        so there are no more of them than ``shared`` says.
+        Nothing before its place is common then. Every pair that links has
+        such a token, so it is found by that one, whatever the others say.
         """
         return (F.expr(f"100 * least(a.n, b.n) >= {self.percent} * greatest(a.n, b.n)")
-                & self.enough("1 + least(a.shared, b.shared) + least(a.n - a.place, b.n - b.place) - 1"))
+                & self.enough("least(a.n - a.place, b.n - b.place)"))
 
-    def candidates(self, met: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` that share enough prefix n-grams, given a row for each one they share.
+    def candidates(self, pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """The pairs whose prefixes share enough n-grams.
 
         That is the smaller number of matches the two ask for, and enough to
-        link them if all n-grams behind the prefix are common as well.
+        link them if all n-grams behind the prefixes are common as well.
         """
-        behind = [f"({self.percent} * {x}.n + 99) div 100 - {x}.matches" for x in "ab"]
-        return (met.groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-                .agg(F.count(F.lit(1)).alias("met"), F.min(F.least("a.matches", "b.matches")).alias("asked"),
-                     F.min(F.expr(f"{self.percent} * (a.n + b.n) - {100 + self.percent} * greatest({', '.join(behind)})"))
-                     .alias("missing"))
-                .where(f"met >= asked AND {100 + self.percent} * met >= missing").select("src", "dst"))
+        behind = ", ".join(f"({self.percent} * {x}.n + 99) div 100 - {x}.matches" for x in "ab")
+        met = "size(array_intersect(a.tokens, b.tokens))"
+        return (pairs.join(prefixes.alias("a"), F.col("a.id") == F.col("src"))
+                .join(prefixes.alias("b"), F.col("b.id") == F.col("dst"))
+                .where(F.expr(f"{met} >= least(a.matches, b.matches)") & self.enough(f"{met} + greatest({behind})"))
+                .select("src", "dst"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets overlap enough."""
@@ -216,34 +210,33 @@ class NgramJoin:
             .select("src", "dst"))
 
     def near_hub(self, postings: DataFrame) -> DataFrame:
-        """For each class the hub it meets most often, if they share enough.
+        """For each class the hub it meets most often.
 
         The hub of a token is the class with fewest rare n-grams, which in a
         family of edited copies is the one closest to the original.
         """
-        hubs = (postings.groupBy("token").agg(F.min(F.struct("rare", "id", "place", "n", "shared")).alias("hub"))
+        hubs = (postings.groupBy("token").agg(F.min(F.struct("rare", "id", "place", "n")).alias("hub"))
                 .select("token", "hub.*"))
         met = (postings.alias("a").join(hubs.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                        & (F.col("a.id") != F.col("b.id")) & self.may_link())
+                                        & (F.col("a.id") != F.col("b.id")) & self.may_meet_first())
                .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).count())
-        closest = met.groupBy("src").agg(F.max_by("dst", F.struct("count", "dst")).alias("dst"))
-        return self.candidates(
-            closest.join(postings.alias("a"), F.col("a.id") == F.col("src"))
-            .join(postings.alias("b"), (F.col("b.id") == F.col("dst")) & (F.col("a.token") == F.col("b.token"))))
+        return met.groupBy("src").agg(F.max_by("dst", F.struct("count", "dst")).alias("dst"))
 
     def components(self, postings: DataFrame) -> DataFrame:
         """``id, component`` for the classes that share a token with another."""
         ids = postings.select(F.col("id").alias("vertex")).distinct()
-        found = self.stage.write(connected_components(ids, self.links(self.near_hub(postings)))
-                                 .withColumnRenamed("vertex", "id"))
+        prefixes = self.stage.write(postings.groupBy("id", "n", "matches").agg(F.collect_list("token").alias("tokens")))
+        near = self.links(self.candidates(self.near_hub(postings), prefixes))
+        found = self.stage.write(connected_components(ids, near).withColumnRenamed("vertex", "id"))
 
         placed = postings.join(found, "id")
         undecided = (placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                      .where("_low < _high").select("token"))
         rest = self.stage.write(placed.join(undecided, "token", "left_semi"))
-        apart = rest.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                     & (F.col("a.component") < F.col("b.component")) & self.may_link())
-        more = self.links(self.candidates(apart))
+        apart = (rest.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token"))
+                                      & (F.col("a.component") < F.col("b.component")) & self.may_meet_first())
+                 .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
+        more = self.links(self.candidates(apart, prefixes))
         if more.isEmpty():
             return found
         known = found.select(F.col("id").alias("src"), F.col("component").alias("dst"))
