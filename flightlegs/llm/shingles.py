@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flightlegs.llm.corpus_counts import sum_over_tasks
 from flightlegs.llm.words import Words, mixed, text_chunks, words_of
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -16,7 +14,6 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 WORD_BITS, SHINGLE_BITS = 20, 22
 #: Rarities are whole eighths of a power of two, so that every task orders shingles alike.
 EIGHTHS = 8
-_PARTS = 64
 
 
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,42 +70,17 @@ class Rarity:
 
 
 def measure_rarity(texts: DataFrame, size: int) -> Rarity:
-    """Count all words and shingles of column ``text``.
+    """Count all words and shingles of column ``text``."""
+    cells = (1 << WORD_BITS) + (1 << SHINGLE_BITS)
 
-    Every task sends its two tables, packed, in parts; a part's tables are
-    added up as they arrive.
-    """
     def count(batches):
-        words_seen = np.zeros(1 << WORD_BITS, np.uint32)
-        shingles_seen = np.zeros(1 << SHINGLE_BITS, np.uint32)
+        seen = np.zeros(cells, np.uint32)
         for batch in text_chunks(batches, "text"):
             words = words_of(batch["text"])
             if len(words.hashes):
                 hashes = run_hashes(words, size, shingles_of(words, size)[0])
-                np.add.at(words_seen, words.hashes >> np.uint64(64 - WORD_BITS), 1)
-                np.add.at(shingles_seen, hashes >> np.uint64(64 - SHINGLE_BITS), 1)
-        yield packed([*np.split(words_seen, _PARTS), *np.split(shingles_seen, _PARTS)])
-
-    def packed(tables):
-        return pa.RecordBatch.from_arrays([pa.array(range(len(tables)), pa.int32()),
-                                           pa.array([zlib.compress(t.tobytes(), 1) for t in tables])],
-                                          ["part", "counts"])
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                counts = np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
-                sums[part] = sums[part] + counts if part in sums else counts
-        if sums:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int32()),
-                 pa.array([zlib.compress(t.tobytes(), 1) for t in sums.values()])], ["part", "counts"])
-
-    form = "part int, counts binary"
-    parts = texts.select("text").mapInArrow(count, form).repartition(2 * _PARTS, "part").mapInArrow(add, form)
-    tables = {row.part: np.frombuffer(zlib.decompress(row.counts), np.int64) for row in parts.collect()}
-    if not tables:
-        return Rarity(np.zeros(1 << WORD_BITS, np.int64), np.zeros(1 << SHINGLE_BITS, np.int64))
-    return Rarity(np.concatenate([tables[i] for i in range(_PARTS)]),
-                  np.concatenate([tables[i] for i in range(_PARTS, 2 * _PARTS)]))
+                np.add.at(seen[:1 << WORD_BITS], words.hashes >> np.uint64(64 - WORD_BITS), 1)
+                np.add.at(seen[1 << WORD_BITS:], hashes >> np.uint64(64 - SHINGLE_BITS), 1)
+        return seen
+
+    return Rarity(*np.split(sum_over_tasks(texts.select("text"), cells, count), [1 << WORD_BITS]))
