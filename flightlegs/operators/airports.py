@@ -57,6 +57,9 @@ INVALID_SOURCE = "Invalid source"
 INVALID_ID = "Invalid airport_id"
 
 
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def field_count_sql(line: str) -> str:
     """SQL: number of CSV fields in ``line``; 0 for an empty line."""
     unquoted = f"regexp_replace({line}, {sql_text(_QUOTED_RUN)}, '')"
@@ -77,6 +80,11 @@ def _in_range(x: str, bounds: tuple[float, float]) -> str:
     return f"coalesce({x} IS NOT NULL AND NOT isnan({x}) AND {x} BETWEEN {lo} AND {hi}, false)"
 
 
+def _number(text: str) -> str:
+    """The number written in decimal digits; casts alone also take ``52.25d`` and ``0x1p3``."""
+    return f"CASE WHEN trim({text}) RLIKE {sql_text(_DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
+
+
 def _decimal9(text: str, x: str) -> str:
     """Half-even rounding to 9 decimals of the number as written.
 
@@ -106,7 +114,7 @@ def classify_airport_lines(lines: DataFrame, zones: list[str], line_col: str = "
     staged = materialize(parsed, keep, [
         ("_n", "_n"),
         *[(raw[i], f"_f{i}") for i in range(AIRPORT_FIELD_COUNT)],
-        *[(f"try_cast({raw[i]} AS DOUBLE)", f"_d{i}") for i in (6, 7, 8, 9)],
+        *[(_number(raw[i]), f"_d{i}") for i in (6, 7, 8, 9)],
     ])
     type_, source, dst = "lower(_f12)", "lower(_f13)", "upper(_f10)"
     error = (f"CASE WHEN _n = 0 OR _n > {AIRPORT_FIELD_COUNT} THEN {sql_text(INVALID_CSV)} "

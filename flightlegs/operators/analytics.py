@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlegs.functions.calendar import in_utc_days, weekday_of
-from flightlegs.operators.joins import checked_broadcast
 from flightlegs.operators.quantiles import exact_percentiles
 from flightlegs.operators.report import HOME_AIRLINE, HOME_COUNTRY, pair_airports
 from flightlegs.operators.scans import (
@@ -85,7 +84,7 @@ def lead_days(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """Confirmed rows with a departure, paired with every airport of the
     destination code (any zone), with ``lead_days`` as a double."""
     rows = _confirmed(facts).where(F.col("departure_date").isNotNull() & F.col("destination_airport").isNotNull())
-    dest = checked_broadcast(airports.where(F.col("iata").isNotNull())
+    dest = (airports.where(F.col("iata").isNotNull())
                              .select(F.col("iata").alias("destination_airport"),
                                      F.col("country").alias("destination_country")))
     return rows.join(dest, "destination_airport").select(
@@ -113,7 +112,7 @@ def hub_connections(latest: DataFrame, airports: DataFrame) -> DataFrame:
     """
     rows = _confirmed(latest).dropna(subset=["origin_airport", "destination_airport",
                                              "departure_date", "arrival_date"])
-    hubs = checked_broadcast(airports.where((F.col("country") == HOME_COUNTRY) & F.col("iata").isNotNull())
+    hubs = (airports.where((F.col("country") == HOME_COUNTRY) & F.col("iata").isNotNull())
                              .select(F.col("iata").alias("hub")).distinct())
     inbound = (rows.join(hubs, rows.destination_airport == hubs.hub, "left_semi")
                .select("uci", F.col("origin_airport"), F.col("destination_airport").alias("via_airport"),
@@ -195,7 +194,7 @@ def frequent_travelers(latest: DataFrame, year: int, threshold: int) -> DataFram
 def hub_departure_hour_profile(facts: DataFrame, airports: DataFrame, first_day: str, last_day: str) -> DataFrame:
     rows = facts.where((F.col("operating_airline") == HOME_AIRLINE) & (F.col("booking_status") == CONFIRMED)
                        & in_utc_days(F.col("departure_date"), first_day, last_day))
-    hubs = checked_broadcast(airports.where((F.col("country") == HOME_COUNTRY) & F.col("iata").isNotNull()
+    hubs = (airports.where((F.col("country") == HOME_COUNTRY) & F.col("iata").isNotNull()
                                             & F.col("timezone_string").isNotNull())
                              .select(F.col("iata").alias("origin_airport"), "timezone_string"))
     local = F.from_utc_timestamp(F.col("departure_date"), F.col("timezone_string"))
@@ -250,7 +249,7 @@ def airline_status_mix(facts: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def orphan_airport_codes(facts: DataFrame, airports: DataFrame) -> DataFrame:
-    known = checked_broadcast(airports.where(F.col("iata").isNotNull()).select(F.col("iata").alias("code"))
+    known = (airports.where(F.col("iata").isNotNull()).select(F.col("iata").alias("code"))
                               .distinct())
     roles = [("origin", "origin_airport"), ("destination", "destination_airport")]
     used = facts.select(F.explode(F.array(*[F.struct(F.col(c).alias("code"), F.lit(r).alias("role"))

@@ -39,7 +39,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlegs.functions.timestamps import EVENT_TIME_PATTERN
-from flightlegs.operators.joins import spread_for_cpu
 from flightlegs.schemas import (
     AGE_RANGE,
     BOOKING_STATUSES,
@@ -224,7 +223,7 @@ def classify_booking_lines(lines: DataFrame, policy: str = "coded", line_col: st
         raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
     keep = list(lines.columns) if keep is None else keep
     wrapped = f"try_parse_json('[' || `{line_col}` || {sql_text(',\"' + _SENTINEL + '\"]')})"
-    parsed = materialize(spread_for_cpu(lines), keep, [(wrapped, "_w")])
+    parsed = materialize(lines, keep, [(wrapped, "_w")])
 
     one_object = ("(_w IS NOT NULL AND array_size(" + get("_w", "$", "array<variant>") + ") = 2 "
                   f"AND coalesce({get('_w', '$[1]', 'string')} = {sql_text(_SENTINEL)}, false) "

@@ -18,9 +18,11 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlegs.operators.joins import MAX_BROADCAST_ROWS
 from flightlegs.operators.staging import StagedTables
 
+#: Scores of this many nodes are small enough to send to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def star_edges(groups: DataFrame, group: str, member: str) -> DataFrame:
     """Undirected edges linking each member of a group to the group's

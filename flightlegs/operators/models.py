@@ -1,9 +1,8 @@
 """Models trained with Spark ML on the fact table.
 
-* Cancellation propensity: per leg, features of its earliest row (lead time,
-  time of day, weekday, month, flight length, age, passenger type) and
-  training-set cancel rates of its destination, origin, carrier and
-  destination country; logistic regression.
+* Cancellation propensity: logistic regression on a leg's earliest row: lead
+  time, time of day, weekday, month, flight length, age and passenger type as
+  numbers; airports, carrier and destination country as categories.
 * Demand forecast: per country and weekday, the same season of earlier
   years scaled by the recent year-over-year trend.
 * Traveller segments: k-means on standardised per-passenger features.
@@ -16,17 +15,16 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlegs.operators.joins import checked_broadcast
 from flightlegs.operators.latest import latest_order_key
+from flightlegs.operators.staging import StagedTables
 from flightlegs.schemas import LEG_KEY
 
 MICROS_PER_HOUR = 3_600_000_000
-SMOOTHING = 20.0
 
 
 def leg_examples(facts: DataFrame) -> DataFrame:
@@ -44,13 +42,6 @@ def leg_examples(facts: DataFrame) -> DataFrame:
         (F.upper(F.col("last.booking_status")) == "CANCELLED").cast("double").alias("label"))
 
 
-def _rate(train: DataFrame, key: str, name: str) -> DataFrame:
-    """Smoothed cancel rate per value of ``key`` (shrunk towards ``_p``)."""
-    return (train.groupBy(key).agg(F.sum("label").alias("_c"), F.count(F.lit(1)).alias("_n"),
-                                   F.max("_p").alias("_prior"))
-            .select(key, ((F.col("_c") + F.col("_prior") * SMOOTHING) / (F.col("_n") + SMOOTHING)).alias(name)))
-
-
 def _features(legs: DataFrame) -> DataFrame:
     def hours(later: Column, earlier: Column) -> Column:
         return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_HOUR))
@@ -68,49 +59,35 @@ def _features(legs: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = ["f_lead_days", "f_hour", "f_weekday", "f_month", "f_duration_h", "f_age", "f_child",
-            "r_destination", "r_origin", "r_airline", "r_country"]
-
-
-def add_rates(examples: DataFrame, train: DataFrame, airports: DataFrame) -> DataFrame:
-    """Join smoothed training cancel rates by destination, origin, carrier and
-    destination country (the overall rate where a value was never seen)."""
-    overall = train.agg(F.avg("label").alias("_p"))
-    prior = F.col("_p")
-    countries = checked_broadcast(airports.where(F.col("iata").isNotNull())
-                                  .groupBy(F.col("iata").alias("destination_airport"))
-                                  .agg(F.min("country").alias("destination_country")))
-    ex = examples.join(countries, "destination_airport", "left")
-    tr = train.join(countries, "destination_airport", "left")
-    p_row = overall.withColumn("_one", F.lit(1))
-    tr = tr.withColumn("_one", F.lit(1)).join(F.broadcast(p_row), "_one")
-    out = ex.withColumn("_one", F.lit(1)).join(F.broadcast(p_row), "_one")
-    for key, name in (("destination_airport", "r_destination"), ("origin_airport", "r_origin"),
-                      ("operating_airline", "r_airline"), ("destination_country", "r_country")):
-        out = out.join(_rate(tr, key, name), key, "left").withColumn(name, F.coalesce(name, prior))
-    return out.drop("_one", "_p")
+NUMBERS = ["f_lead_days", "f_hour", "f_weekday", "f_month", "f_duration_h", "f_age", "f_child"]
+CATEGORIES = ["destination_airport", "origin_airport", "operating_airline", "destination_country"]
 
 
 def fit_cancellation_model(train: DataFrame) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    """Logistic regression; a category not seen in training counts as a value of its own."""
+    coded = [f"c_{c}" for c in CATEGORIES]
+    hot = [f"h_{c}" for c in CATEGORIES]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=[f"k_{c}" for c in CATEGORIES], outputCols=coded, handleInvalid="keep"),
+        OneHotEncoder(inputCols=coded, outputCols=hot, dropLast=False),
+        VectorAssembler(inputCols=[*NUMBERS, *hot], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.002)]).fit(train)
 
 
 def cancellation_propensity(facts: DataFrame, airports: DataFrame, cutoff: dt.date,
                             model_path: str | None = None) -> DataFrame:
     """Score legs first booked on or after ``cutoff`` with a model trained on
     legs first booked before it. Saves the fitted pipeline to ``model_path``."""
-    examples = _features(leg_examples(facts))
+    countries = (airports.where(F.col("iata").isNotNull()).groupBy(F.col("iata").alias("destination_airport"))
+                 .agg(F.min("country").alias("destination_country")))
+    legs = _features(leg_examples(facts)).join(countries, "destination_airport", "left")
+    examples = StagedTables(facts.sparkSession, "leg-examples").write(
+        legs.select("*", *[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("none")).alias(f"k_{c}") for c in CATEGORIES]))
     boundary = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc))
-    train = examples.where(F.col("booked_at") < boundary)
-    test = examples.where(F.col("booked_at") >= boundary)
-    train_r = add_rates(train, train, airports)
-    model = fit_cancellation_model(train_r)
+    model = fit_cancellation_model(examples.where(F.col("booked_at") < boundary))
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(add_rates(test, train, airports))
+    scored = model.transform(examples.where(F.col("booked_at") >= boundary))
     return scored.select(*LEG_KEY, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -121,40 +98,52 @@ def season_index(day: Column) -> Column:
     return F.year(shifted) * 4 + F.floor((F.month(shifted) - 1) / 3)
 
 
-def demand_forecast(pairs: DataFrame) -> DataFrame:
-    """Forecast of counted passengers for the season after the last one
-    with data, per destination country and weekday.
+def season_number(day: dt.date) -> int:
+    """``season_index`` of one date."""
+    months = day.year * 12 + day.month
+    return months // 12 * 4 + months % 12 // 3
+
 
-    forecast = mean count of the same season in earlier years, times the
-    ratio of the last four seasons' total to the four before them (1 when
-    there is no earlier year).
+def demand_forecast(pairs: DataFrame, last_event: dt.date) -> DataFrame:
+    """Forecast of counted passengers for the season after the one of
+    ``last_event``, per destination country and weekday.
+
+    Only seasons before that of the last event are complete: people still book
+    for later ones. The forecast is the mean count of the same season in
+    earlier years, times the growth of all passengers from the four seasons
+    before the last four to those (1 without an earlier year).
     """
-    counts = (pairs.withColumn("_s", season_index(F.col("local_arrival_date")))
+    current = season_number(last_event)
+    counts = (pairs.withColumn("_s", season_index(F.col("local_arrival_date"))).where(F.col("_s") < current)
               .groupBy("destination_country", "weekday", "_s").agg(F.count(F.lit(1)).alias("n")))
-    last = counts.agg(F.max("_s").alias("_last")).withColumn("_one", F.lit(1))
-    c = counts.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
-    target = F.col("_last") + 1
-    same = c.where(((target - F.col("_s")) % 4 == 0) & (F.col("_s") < target))
-    recent = c.where(F.col("_s") > F.col("_last") - 4)
-    before = c.where((F.col("_s") <= F.col("_last") - 4) & (F.col("_s") > F.col("_last") - 8))
-    trend = (recent.groupBy("destination_country").agg(F.sum("n").alias("_r"))
-             .join(before.groupBy("destination_country").agg(F.sum("n").alias("_b")), "destination_country", "left")
-             .select("destination_country",
-                     F.when(F.col("_b") > 0, F.col("_r") / F.col("_b")).otherwise(F.lit(1.0)).alias("trend")))
-    base = same.groupBy("destination_country", "weekday", "_last").agg(
-        F.avg("n").alias("_mean"), F.count(F.lit(1)).alias("history_seasons"))
-    season_names = F.element_at(F.array(*[F.lit(s) for s in ("Winter", "Spring", "Summer", "Autumn")]),
-                                (((F.col("_last") + 1) % 4) + 1).cast("int"))
-    return (base.join(trend, "destination_country", "left")
-            .select("destination_country", "weekday", season_names.alias("season"),
-                    ((F.col("_last") + 1) / 4).cast("int").alias("season_year"),
-                    (F.col("_mean") * F.coalesce("trend", F.lit(1.0))).alias("forecast_passengers"),
-                    F.col("history_seasons").cast("int")))
+    years = {r.ago: r.n for r in counts.groupBy(F.floor((F.lit(current - 1) - F.col("_s")) / 4).alias("ago"))
+             .agg(F.sum("n").alias("n")).collect()}
+    same = counts.where((F.lit(current + 1) - F.col("_s")) % 4 == 0)
+    # Earlier years are brought to the level of the last one before they are averaged.
+    level = F.create_map(*[F.lit(x) for ago, n in years.items() for x in (ago, years[min(years)] / n)] or [
+        F.lit(0), F.lit(1.0)])
+    growth = years[0] / years[1] if years.get(0) and years.get(1) else 1.0
+    seasons = same.select("_s").distinct().count()
+    season = ("Winter", "Spring", "Summer", "Autumn")[(current + 1) % 4]
+    ago = F.floor((F.lit(current - 1) - F.col("_s")) / 4)
+    return same.groupBy("destination_country", "weekday").agg(
+        F.lit(season).alias("season"), F.lit((current + 1) // 4).cast("int").alias("season_year"),
+        (F.sum(F.col("n") * level[ago]) / max(1, seasons) * growth).alias("forecast_passengers"),
+        F.count(F.lit(1)).cast("int").alias("history_seasons"))
 
 
 SEGMENT_FEATURES = ["avg_age", "party_size", "lead_days", "destinations", "legs_per_year"]
 
 
+def booked_parties(facts: DataFrame) -> DataFrame:
+    """``uci, party_size``: how many passengers each booking in the facts has, for each of them.
+
+    The rows of one booking share its time and the flight.
+    """
+    bookings = facts.groupBy("timestamp", *[c for c in LEG_KEY if c != "uci"]).agg(F.collect_set("uci").alias("_all"))
+    return bookings.select(F.explode("_all").alias("uci"), F.size("_all").alias("party_size"))
+
+
 def traveller_features(facts: DataFrame, parties: DataFrame) -> DataFrame:
     """Per passenger: mean valid age, mean party size of their bookings,
     mean lead time, distinct destinations and confirmed legs per year."""

@@ -1,0 +1,59 @@
+"""Tables whose parts (days, months, chunks) are replaced as a whole.
+
+A run writes the rows of its parts to a folder of its own and then names these
+parts in a log. Readers take each part from the latest run that names it. So a
+rerun replaces a part even by nothing, other parts are never rewritten, and
+what an interrupted run leaves behind is never read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG = "part string, run long"
+
+
+class TableParts:
+    """The table at ``path``; ``columns`` is its schema as text, ``part`` the column that names parts."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, part: str):
+        self.spark, self.path, self.columns, self.part = spark, path.rstrip("/"), columns, part
+
+    def _log(self) -> DataFrame:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/log")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(folder):
+            return self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+        return self.spark.createDataFrame([], LOG)
+
+    def latest(self) -> DataFrame:
+        """``part, run`` for every part that a finished run has written."""
+        return self._log().groupBy("part").agg(F.max("run").alias("run"))
+
+    def names(self) -> set[str]:
+        return {row.part for row in self.latest().collect()}
+
+    def next_run(self) -> int:
+        return (self._log().agg(F.max("run")).first()[0] or 0) + 1
+
+    def write(self, rows: DataFrame, run: int) -> None:
+        """Write rows, with column ``part``, under a run that isn't in the log yet."""
+        rows.write.mode("overwrite").partitionBy(self.part).parquet(f"{self.path}/data/run={run}")
+
+    def commit(self, parts: Iterable[str], run: int) -> None:
+        named = self.spark.createDataFrame([(part, run) for part in sorted(parts)], LOG)
+        named.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def replace(self, rows: DataFrame, parts: Iterable[str]) -> None:
+        """Make ``rows`` all there is of ``parts``, whether they have rows or not."""
+        run = self.next_run()
+        self.write(rows, run)
+        self.commit(parts, run)
+
+    def read(self) -> DataFrame:
+        latest = self.latest().withColumnRenamed("part", self.part)
+        stored = self.spark.read.schema(f"{self.columns}, {self.part} string, run long").parquet(f"{self.path}/data")
+        return stored.join(latest, [self.part, "run"], "left_semi").drop("run")

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlegs.operators.joins import checked_broadcast
 from flightlegs.operators.staging import StagedTables
 
 
@@ -44,9 +43,9 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, probs: dict[s
     ranks = ranks.distinct()
 
     in_slice = Window.partitionBy(*group, "_pid").orderBy("_v")
-    ranked = (ordered.join(checked_broadcast(slices.select(*group, "_pid", "_offset")), [*group, "_pid"])
+    ranked = (ordered.join(slices.select(*group, "_pid", "_offset"), [*group, "_pid"])
               .select(*group, "_v", (F.col("_offset") + F.row_number().over(in_slice) - 1).alias("_rank")))
-    picked = ranked.join(checked_broadcast(ranks), [*group, "_rank"])
+    picked = ranked.join(ranks, [*group, "_rank"])
 
     lo = picked.select(*group, F.col("_rank").alias("lo"), F.col("_v").alias("v_lo"))
     hi = picked.select(*group, F.col("_rank").alias("hi"), F.col("_v").alias("v_hi"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from flightlegs.functions.calendar import in_utc_days, local_date, season_of, weekday_of
 from flightlegs.functions.geo import haversine_km
-from flightlegs.operators.joins import checked_broadcast, is_small
 
 HOME_COUNTRY = "Netherlands"
 HOME_AIRLINE = "KL"
@@ -91,12 +90,8 @@ def pair_airports(rows: DataFrame, airports: DataFrame, origin_country: str | No
     """Inner-join fact rows with their origin (of ``origin_country``, or any)
     and zoned destination airports; duplicate codes multiply rows."""
     rows = rows.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-    origin = origin_airports(airports, origin_country)
-    destination = destination_airports(airports)
-    if is_small(airports):
-        # Both roles are subsets of the checked dimension.
-        origin, destination = F.broadcast(origin), F.broadcast(destination)
-    return rows.join(origin, "origin_airport").join(destination, "destination_airport")
+    return (rows.join(origin_airports(airports, origin_country), "origin_airport")
+            .join(destination_airports(airports), "destination_airport"))
 
 
 def report_order(df: DataFrame, count_col: str = "passengers_per_country") -> DataFrame:
@@ -257,9 +252,9 @@ def dropout_reasons(facts: DataFrame, airports: DataFrame, start: str, end: str)
     by_code = airports.where(F.col("iata").isNotNull()).groupBy("iata").agg(
         F.max(F.col("country") == HOME_COUNTRY).alias("any_home"),
         F.max(F.col("timezone_string").isNotNull()).alias("any_zone"))
-    o = checked_broadcast(by_code.select(F.col("iata").alias("origin_airport"),
+    o = (by_code.select(F.col("iata").alias("origin_airport"),
                                          F.col("any_home").alias("o_home")))
-    d = checked_broadcast(by_code.select(F.col("iata").alias("destination_airport"),
+    d = (by_code.select(F.col("iata").alias("destination_airport"),
                                          F.col("any_zone").alias("d_zone"),
                                          F.lit(True).alias("d_known")))
     tagged = rows.join(o, "origin_airport", "left").join(d, "destination_airport", "left")

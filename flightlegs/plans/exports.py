@@ -11,11 +11,14 @@ from flightlegs.operators.airports import (
     airports_from_classified,
     classify_airport_lines,
 )
-from flightlegs.operators.bookings import classify_booking_lines, facts_from_classified, rejects_from_classified
+from flightlegs.operators.bookings import facts_from_classified, rejects_from_classified
 from flightlegs.functions.zones import known_zone_names
 from flightlegs.plans.common import airports_of, facts_of, prepare
-from flightlegs.plans.loading import declare_tables, load_airports, load_bookings, new_database
-from flightlegs.plans.reporting import DEFAULT_END, DEFAULT_START, monthly_report_rows
+from flightlegs.operators.clustering import cluster_by_arrival, spread_by_arrival
+from flightlegs.operators.parts import TableParts
+from flightlegs.operators.staging import StagedTables
+from flightlegs.plans.loading import classified_compact, declare_tables, load_airports, load_bookings, new_database
+from flightlegs.plans.reporting import DEFAULT_END, DEFAULT_START, monthly_report_rows, months_between
 from flightlegs.schemas import (
     AIRPORT_SCHEMA,
     DEFAULT_RELEASE,
@@ -27,6 +30,8 @@ from flightlegs.schemas import (
 from flightlegs.session import run_folder
 from flightlegs.sources.tables import airport_release_lines, read_booking_lines, read_passenger_legs
 
+MONTHLY_COLUMNS = "season string, weekday string, destination_country string, passengers_per_country bigint"
+
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -38,12 +43,13 @@ def report_order() -> list:
 def save_report_csv(report: DataFrame, path: str) -> None:
     """Write the (small) ordered report as one CSV file with a header.
 
-    Quotes inside values are doubled (RFC 4180), so names with commas or
-    quotes read back unchanged. An earlier export in ``path`` is replaced.
+    Quotes inside values are doubled (RFC 4180) and spaces are kept, so all
+    names read back unchanged. An earlier export in ``path`` is replaced.
     """
     (report.coalesce(1).sortWithinPartitions(*report_order())
      .write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -95,7 +101,7 @@ def write_text_outputs(spark: SparkSession, folder: str, release: str = DEFAULT_
     """
     prepare(spark)
     base = path or run_folder(spark, "text-outputs")
-    b = classify_booking_lines(read_booking_lines(spark, folder), keep=["line"])
+    b = StagedTables(spark, "classified").write(classified_compact(read_booking_lines(spark, folder)))
     a = classify_airport_lines(airport_release_lines(spark, folder, release), known_zone_names(spark),
                                keep=["line"])
     outputs = [
@@ -127,10 +133,7 @@ def clustered_leg_write(spark: SparkSession, folder: str, path: str | None = Non
     """
     prepare(spark)
     target = path or run_folder(spark, "clustered-legs")
-    keys = [F.col("arrival_date").asc_nulls_first(), F.col("destination_airport").asc_nulls_first()]
-    (read_passenger_legs(spark, folder)
-     .repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(target))
+    cluster_by_arrival(read_passenger_legs(spark, folder)).write.mode("overwrite").parquet(target)
     return spark.read.schema(FACT_SCHEMA).parquet(target)
 
 
@@ -138,15 +141,15 @@ def write_legs_by_arrival_month(spark: SparkSession, folder: str, path: str | No
     """Store the facts in ``arrival_month=YYYY-MM`` folders (UTC).
 
     Rows are range-partitioned by arrival time before the write, so each
-    task writes one or two month folders and a large month is spread over
-    many tasks. Only the months present in the input are overwritten.
+    task writes one or two month folders, and a large month or the rows
+    without arrival are spread over many tasks. Only the months present in the
+    input are overwritten.
     """
     prepare(spark)
     target = path or run_folder(spark, "legs-by-month")
     legs = read_passenger_legs(spark, folder)
     month = F.date_format(F.col("arrival_date"), "yyyy-MM")
-    (legs.repartitionByRange(F.col("arrival_date").asc_nulls_first())
-     .withColumn("arrival_month", month)
+    (spread_by_arrival(legs).withColumn("arrival_month", month)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_month").parquet(target))
     back = spark.read.schema(fact_schema_with("arrival_month", "string")).parquet(target)
@@ -158,16 +161,10 @@ def monthly_report_backfill(spark: SparkSession, folder: str, first_month: str =
                             path: str | None = None) -> DataFrame:
     """Store every month's destination report in ``report_month`` partitions.
 
-    Rerunning a month replaces only that month's partition.
+    Rerunning a month replaces only that month, even if it has no rows any more.
     """
     prepare(spark)
-    target = path or run_folder(spark, "monthly-report")
+    table = TableParts(spark, path or run_folder(spark, "monthly-report"), MONTHLY_COLUMNS, "report_month")
     rows = monthly_report_rows(spark, folder, first_month, last_month, release)
-    (rows.repartition("report_month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_month").parquet(target))
-    schema = "season string, weekday string, destination_country string, " \
-             "passengers_per_country bigint, report_month string"
-    back = spark.read.schema(schema).parquet(target)
-    return back.select("report_month", "season", "weekday", "destination_country",
-                       F.col("passengers_per_country").cast("bigint"))
+    table.replace(rows.repartition("report_month"), months_between(first_month, last_month))
+    return table.read().select("report_month", "season", "weekday", "destination_country", "passengers_per_country")

@@ -5,16 +5,15 @@ checkpoint folder (``flightlegs.session.run_folder``) unless a database is
 given. The fact and airport tables must be declared before a load
 (``declare_tables``); the reject tables are created by the load if needed.
 
-A load classifies each line once. The classified frame is persisted so the
-two writes (clean rows, rejects) read it once; only rejected lines keep their
-text, so the persisted data is the compact, typed form of the input.
+A load classifies each line once, into a staged table from which both outputs
+are written. Loaded tables are clustered as reports read them: facts by arrival
+and destination, airports by code.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +27,14 @@ from flightlegs.operators.bookings import (
     facts_from_classified,
     rejects_from_classified,
 )
+from flightlegs.operators.clustering import cluster_by_arrival
+from flightlegs.operators.staging import StagedTables
 from flightlegs.functions.zones import known_zone_names
 from flightlegs.plans.common import prepare
 from flightlegs.schemas import AIRPORT_DDL, DEFAULT_RELEASE, FACT_DDL
 from flightlegs.session import run_folder
 from flightlegs.sources.feeds import select_feed_files
-from flightlegs.sources.tables import airport_release_lines, read_booking_lines
+from flightlegs.sources.tables import airport_release_lines, read_airport_text, read_booking_lines, read_booking_text
 
 
 class TableNotDeclared(RuntimeError):
@@ -72,30 +73,28 @@ def write_reject_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def classified_compact(lines: DataFrame, policy: str = "coded") -> DataFrame:
+    """Each line's outcome, typed; only rejected lines keep their text."""
+    return classify_booking_lines(lines, policy, keep=["line"]).select(
+        F.when(F.col("error").isNotNull(), F.col("line")).alias("line"), "error", "event_time", "passengers", "legs")
+
+
 def load_bookings(spark: SparkSession, lines: DataFrame, database: str, policy: str = "coded") -> None:
-    """Clean booking lines into ``<db>.bookings`` and ``<db>.bookings_error``."""
+    """Clean booking lines into ``<db>.bookings``, clustered by arrival, and ``<db>.bookings_error``."""
     _require(spark, f"{database}.bookings")
-    classified = classify_booking_lines(lines, policy, keep=["line"])
-    compact = classified.select(F.when(F.col("error").isNotNull(), F.col("line")).alias("line"),
-                                "error", "event_time", "passengers", "legs")
-    compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_table(facts_from_classified(compact), f"{database}.bookings")
-        write_reject_table(rejects_from_classified(compact), f"{database}.bookings_error")
-    finally:
-        compact.unpersist()
+    compact = StagedTables(spark, "classified").write(classified_compact(lines, policy))
+    overwrite_table(cluster_by_arrival(facts_from_classified(compact)), f"{database}.bookings")
+    write_reject_table(rejects_from_classified(compact), f"{database}.bookings_error")
 
 
 def load_airports(spark: SparkSession, lines: DataFrame, database: str) -> None:
-    """Clean airport lines into ``<db>.airports`` and ``<db>.airports_error``."""
+    """Clean airport lines into ``<db>.airports``, ordered by code, and ``<db>.airports_error``."""
     _require(spark, f"{database}.airports")
-    classified = classify_airport_lines(lines, known_zone_names(spark), keep=["line"])
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_table(airports_from_classified(classified), f"{database}.airports")
-        write_reject_table(airport_rejects_from_classified(classified), f"{database}.airports_error")
-    finally:
-        classified.unpersist()
+    classified = StagedTables(spark, "classified").write(
+        classify_airport_lines(lines, known_zone_names(spark), keep=["line"]))
+    overwrite_table(airports_from_classified(classified).repartitionByRange("iata", "airport_id")
+                    .sortWithinPartitions("iata"), f"{database}.airports")
+    write_reject_table(airport_rejects_from_classified(classified), f"{database}.airports_error")
 
 
 def _loaded_bookings(spark: SparkSession, folder: str, policy: str = "coded",
@@ -125,7 +124,11 @@ def load_booking_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings error table written by the load (read back)."""
-    return spark.table(f"{_loaded_bookings(spark, folder)}.bookings_error")
+    prepare(spark)
+    table = f"{new_database(spark, 'bookings')}.bookings_error"
+    write_reject_table(rejects_from_classified(classify_booking_lines(read_booking_lines(spark, folder), keep=["line"])),
+                       table)
+    return spark.table(table)
 
 
 def load_booking_events_documented(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +152,12 @@ def reject_airport_lines(spark: SparkSession, folder: str, release: str = DEFAUL
     return spark.table(f"{_loaded_airports(spark, folder, release)}.airports_error")
 
 
+def load_airport_files(spark: SparkSession, paths: str | list[str], database: str) -> None:
+    """Load a headerless airport file (``.csv``, ``.dat``) from storage, one line per airport."""
+    prepare(spark)
+    load_airports(spark, read_airport_text(spark, paths), database)
+
+
 def load_booking_files(spark: SparkSession, paths: str | list[str], database: str, policy: str = "coded",
                        glob_filter: str | None = None) -> None:
     """Load raw feed files (JSON Lines) from folders, globs or storage URIs.
@@ -158,6 +167,5 @@ def load_booking_files(spark: SparkSession, paths: str | list[str], database: st
     read recursively; ``glob_filter`` restricts file names (e.g. ``*.json``).
     """
     prepare(spark)
-    from flightlegs.sources.tables import read_booking_text
     lines = read_booking_text(spark, paths, recursive=True, glob_filter=glob_filter)
     load_bookings(spark, lines, database, policy)

@@ -1,9 +1,7 @@
 """Incremental table maintenance: daily appends, resumable loads and merges.
 
-All tables are Parquet folders. A job that rewrites part of a table writes
-the new part to a staging folder first and then replaces only the affected
-partitions from there (dynamic partition overwrite), because Spark cannot
-overwrite a folder it is reading in the same job.
+All tables are Parquet folders. Loads replace whole parts of a table
+(``TableParts``); the state of legs is only ever added to.
 """
 
 from __future__ import annotations
@@ -11,16 +9,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlegs.operators.airports import release_airports
 from flightlegs.operators.bookings import classify_booking_lines, facts_from_classified, rejects_from_classified
 from flightlegs.operators.latest import latest_leg_status
+from flightlegs.operators.parts import TableParts
 from flightlegs.operators.releases import airports_by_id, upsert_release
+from flightlegs.operators.staging import StagedTables
 from flightlegs.plans.common import prepare
-from flightlegs.schemas import AIRPORT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, fact_schema_with
+from flightlegs.plans.loading import classified_compact
+from flightlegs.schemas import AIRPORT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from flightlegs.session import remove_folder_we_made, run_folder
 from flightlegs.sources.feeds import select_landing_day
 from flightlegs.sources.tables import airport_release_lines, read_booking_lines, read_passenger_legs
@@ -28,142 +28,114 @@ from flightlegs.sources.tables import airport_release_lines, read_booking_lines,
 EXISTING = "existing"
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+FACT_TEXT = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
 
 
-def _classify_compact(lines: DataFrame, extra: list[str]) -> DataFrame:
-    c = classify_booking_lines(lines, keep=[*extra, "line"])
-    return c.select(*extra, F.when(F.col("error").isNotNull(), F.col("line")).alias("line"),
-                    "error", "event_time", "passengers", "legs")
+class LoadedParts:
+    """Facts and rejects of a booking load in parts, each loaded from some of the lines.
 
+    The lines are parsed once into a staged table, from which both outputs are
+    written. Facts and rejects share run numbers, and a part counts as loaded
+    once the facts' log names it, after both are written.
+    """
 
-# --- daily append -----------------------------------------------------------
-
-def seed_fact_table(spark: SparkSession, facts: DataFrame, path: str) -> None:
-    """Store already-loaded facts in the table's ``load_day=existing`` partition."""
-    _dynamic_overwrite(facts.withColumn("load_day", F.lit(EXISTING)), path, "load_day")
+    def __init__(self, spark: SparkSession, target: str, part: str):
+        self.stage = StagedTables(spark, "classified")
+        self.part = part
+        self.facts = TableParts(spark, f"{target}/facts", FACT_TEXT, part)
+        self.rejects = TableParts(spark, f"{target}/rejects", "json string, error string", part)
 
+    def load(self, lines: DataFrame, part: str) -> None:
+        compact = self.stage.write(classified_compact(lines), rolling=True)
+        run = max(self.facts.next_run(), self.rejects.next_run())
+        self.facts.write(facts_from_classified(compact).withColumn(self.part, F.lit(part)), run)
+        self.rejects.write(rejects_from_classified(compact).withColumn(self.part, F.lit(part)), run)
+        self.rejects.commit([part], run)
+        self.facts.commit([part], run)
 
-def append_feed_day(spark: SparkSession, lines: DataFrame, day: str, facts_path: str, rejects_path: str) -> None:
-    """Load the feed files that landed on ``day`` into ``load_day=<day>``.
 
-    Only that day's partition of the facts and rejects tables is replaced,
-    so a rerun for the same day replaces its earlier contribution and other
-    days are never rewritten. A day without files writes nothing.
-    """
-    day_lines = select_landing_day(lines, day)
-    compact = _classify_compact(day_lines, []).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = F.lit(dt.date.fromisoformat(day).isoformat())
-        _dynamic_overwrite(facts_from_classified(compact).withColumn("load_day", tag), facts_path, "load_day")
-        _dynamic_overwrite(rejects_from_classified(compact).withColumn("load_day", tag), rejects_path, "load_day")
-    finally:
-        compact.unpersist()
+# --- daily append -----------------------------------------------------------
 
+def append_feed_day(lines: DataFrame, day: str, table: LoadedParts) -> None:
+    """Load the feed files that landed on ``day`` as part ``day`` of the table.
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(fact_schema_with("load_day", "string")).parquet(path).select(*FACT_COLUMNS)
+    A rerun for the same day replaces its earlier contribution, even if the
+    files now hold only rejects or are gone. Other days are never rewritten.
+    """
+    day = dt.date.fromisoformat(day).isoformat()
+    table.load(select_landing_day(lines, day), day)
 
 
 def append_booking_feed_day(spark: SparkSession, folder: str, day: str = "2025-06-01") -> DataFrame:
     """The fact table after adding one landing day's feed files to it."""
     prepare(spark)
-    base = run_folder(spark, "daily-facts")
-    facts_path, rejects_path = f"{base}/facts", f"{base}/rejects"
-    seed_fact_table(spark, read_passenger_legs(spark, folder), facts_path)
-    append_feed_day(spark, read_booking_lines(spark, folder), day, facts_path, rejects_path)
-    return read_fact_table(spark, facts_path)
+    table = LoadedParts(spark, run_folder(spark, "daily-facts"), "load_day")
+    table.facts.replace(read_passenger_legs(spark, folder).withColumn("load_day", F.lit(EXISTING)), [EXISTING])
+    append_feed_day(read_booking_lines(spark, folder), day, table)
+    return table.facts.read().select(*FACT_COLUMNS)
 
 
 # --- resumable load -----------------------------------------------------------
 
-def feed_file_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """``feed_file -> chunk``: files in order of earliest arrival, cut into
-    consecutive chunks of about ``lines_per_chunk`` lines.
+def landing_spans(lines: DataFrame, lines_per_chunk: int) -> list[tuple[str, str]]:
+    """Landing folders, in order, in spans ``(first, last)`` of about ``lines_per_chunk`` lines.
 
-    The file list has one row per file (small next to the lines), so its
-    running line count is a single ordered window.
+    A folder holds the files of one day, so there are few, and a file is never
+    split between spans.
     """
-    files = lines.groupBy("feed_file").agg(F.min("received_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy("_first", "feed_file").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_n").over(order), F.lit(0))
-    return files.select("feed_file", F.floor(before / F.lit(lines_per_chunk)).cast("int").alias("chunk"))
-
-
-def resumable_booking_load(spark: SparkSession, lines: DataFrame, target: str, lines_per_chunk: int = 2_000_000,
+    folder = F.regexp_extract("feed_file", "^(.*/)?", 0)
+    days = lines.groupBy(folder.alias("folder")).count().orderBy("folder").collect()
+    spans, size = [], lines_per_chunk
+    for row in days:
+        if size >= lines_per_chunk:
+            spans.append((row.folder, row.folder))
+            size = 0
+        spans[-1] = (spans[-1][0], row.folder)
+        size += row["count"]
+    return spans
+
+
+def resumable_booking_load(lines: DataFrame, table: LoadedParts, lines_per_chunk: int = 2_000_000,
                            max_chunks: int | None = None) -> bool:
-    """Load booking lines chunk by chunk into ``target``; return True when done.
-
-    ``target`` holds ``facts/chunk=i``, ``rejects/chunk=i`` and a commit log
-    ``_committed``. A chunk's facts and rejects are written first (replacing
-    any partial output of an earlier, interrupted attempt) and the chunk id
-    is appended to the commit log last. A restart skips committed chunks, so
-    no line is lost or loaded twice; readers only see committed chunks.
-    ``max_chunks`` stops the run early (for a time budget).
+    """Load booking lines span by span into ``table``; return True when done.
+
+    The table's log says which folders are fully loaded. A restart reads only
+    the others, and whatever an interrupted attempt left is never read, so no
+    line is lost or loaded twice. ``max_chunks`` stops the run early (for a
+    time budget). A span is a range of file names, which Parquet statistics
+    serve, so each line is read once.
     """
-    chunks_path = f"{target}/_chunks"
-    log_path = f"{target}/_committed"
-    if not _exists(spark, chunks_path):
-        feed_file_chunks(lines, lines_per_chunk).write.mode("overwrite").parquet(chunks_path)
-    chunks = spark.read.parquet(chunks_path)
-    committed = (spark.read.schema("chunk int").parquet(log_path) if _exists(spark, log_path)
-                 else spark.createDataFrame([], "chunk int"))
-    todo = [r.chunk for r in chunks.select("chunk").distinct()
-            .join(committed, "chunk", "left_anti").orderBy("chunk").collect()]
-    for done, chunk in enumerate(todo):
-        if max_chunks is not None and done >= max_chunks:
-            return False
-        files = chunks.where(F.col("chunk") == chunk).select("feed_file")
-        part = lines.join(F.broadcast(files), "feed_file", "left_semi")
-        compact = _classify_compact(part, []).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tag = F.lit(chunk).cast("int")
-            _dynamic_overwrite(facts_from_classified(compact).withColumn("chunk", tag), f"{target}/facts", "chunk")
-            _dynamic_overwrite(rejects_from_classified(compact).withColumn("chunk", tag),
-                               f"{target}/rejects", "chunk")
-        finally:
-            compact.unpersist()
-        spark.createDataFrame([(chunk,)], "chunk int").write.mode("append").parquet(log_path)
-    return True
-
-
-def committed_output(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
-    committed = spark.read.schema("chunk int").parquet(f"{target}/_committed").distinct()
-    rows = spark.read.schema(f"{schema}, chunk int").parquet(f"{target}/{name}")
-    return rows.join(F.broadcast(committed), "chunk", "left_semi").drop("chunk")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is not None:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-    try:
-        return len(spark.read.parquet(path).columns) > 0
-    except Exception:
-        return False
+    loaded = [name.split(" ", 1) for name in table.facts.names()]
+    file = F.col("feed_file")
+    todo = lines
+    for first, last in loaded:
+        todo = todo.where(~_in_span(file, first, last))
+    spans = landing_spans(todo, lines_per_chunk)
+    for first, last in spans[:max_chunks]:
+        table.load(todo.where(_in_span(file, first, last)), f"{first} {last}")
+    return max_chunks is None or len(spans) <= max_chunks
+
+
+def _in_span(file: Column, first: str, last: str) -> Column:
+    return (file >= first) & (file < last + chr(0x10FFFF))
 
 
 def resume_booking_load(spark: SparkSession, folder: str, chunks: int = 4,
                         lines_per_chunk: int | None = None) -> DataFrame:
     """The booking load run in chunks, interrupted after one chunk and
-    restarted to completion; returns the committed facts.
+    restarted to completion; returns the facts.
 
     Without ``lines_per_chunk`` the lines are cut into about ``chunks``
     chunks.
     """
     prepare(spark)
-    target = run_folder(spark, "resumable-load")
+    table = LoadedParts(spark, run_folder(spark, "resumable-load"), "chunk")
     lines = read_booking_lines(spark, folder)
     if lines_per_chunk is None:
         lines_per_chunk = max(1, -(-lines.count() // chunks))
-    resumable_booking_load(spark, lines, target, lines_per_chunk, max_chunks=1)
-    while not resumable_booking_load(spark, lines, target, lines_per_chunk):
-        pass
-    fact_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
-    return committed_output(spark, target, "facts", fact_schema)
+    resumable_booking_load(lines, table, lines_per_chunk, max_chunks=1)
+    resumable_booking_load(lines, table, lines_per_chunk)
+    return table.facts.read().select(*FACT_COLUMNS)
 
 
 # --- airport release merge ------------------------------------------------------
@@ -195,41 +167,30 @@ def merge_airport_release(spark: SparkSession, folder: str, base_release: str =
 
 # --- current leg status -----------------------------------------------------------
 
-def _departure_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("departure_month", F.coalesce(F.date_format("departure_date", "yyyy-MM"), F.lit("none")))
+def read_leg_state(spark: SparkSession, path: str) -> DataFrame:
+    """The latest row of every leg, over all merges so far."""
+    return latest_leg_status(spark.read.schema(FACT_SCHEMA).parquet(path))
 
 
-def write_leg_state(spark: SparkSession, facts: DataFrame, path: str) -> None:
-    """Create the current-state table: latest row per leg, by departure month."""
-    _dynamic_overwrite(_departure_month(latest_leg_status(facts)), path, "departure_month")
+def merge_into_leg_state(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+    """Add the latest rows of the legs that ``new_rows`` changes.
 
-
-def upsert_leg_state(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
-    """Merge ``new_rows`` into the state, rewriting only affected months.
-
-    A leg's departure is part of its key, so each leg lives in one
-    departure-month partition. Only the months the new rows touch are read,
-    merged (latest row per leg) and replaced.
+    Nothing else is rewritten: readers take the latest row of each leg, and
+    that rule gives the same row whatever was merged before, in any order and
+    however often. Rows that the state has already are not added again.
     """
-    new = _departure_month(new_rows)
-    months = [r.departure_month for r in new.select("departure_month").distinct().collect()]
-    if not months:
-        return
-    state = spark.read.schema(fact_schema_with("departure_month", "string")).parquet(path)
-    affected = state.where(F.col("departure_month").isin(months)).select(*FACT_COLUMNS)
-    merged = _departure_month(latest_leg_status(affected.unionByName(new.select(*FACT_COLUMNS))))
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").partitionBy("departure_month").parquet(staging)
-    staged = spark.read.schema(fact_schema_with("departure_month", "string")).parquet(staging)
-    _dynamic_overwrite(staged, path, "departure_month")
-    remove_folder_we_made(spark, staging)
+    state = spark.read.schema(FACT_SCHEMA).parquet(path)
+    new = latest_leg_status(new_rows)
+    same = [new[c].eqNullSafe(state[c]) for c in FACT_COLUMNS]
+    changed = StagedTables(spark, "leg-changes").write(new.join(state, same, "left_anti"))
+    changed.write.mode("append").parquet(path)
 
 
 def upsert_current_leg_status(spark: SparkSession, folder: str) -> DataFrame:
     """State from the loaded facts, merged with every event of the feed."""
     prepare(spark)
     path = run_folder(spark, "leg-state")
-    write_leg_state(spark, read_passenger_legs(spark, folder), path)
+    latest_leg_status(read_passenger_legs(spark, folder)).write.mode("overwrite").parquet(path)
     new = facts_from_classified(classify_booking_lines(read_booking_lines(spark, folder), keep=["line"]))
-    upsert_leg_state(spark, path, new)
-    return spark.read.schema(fact_schema_with("departure_month", "string")).parquet(path).select(*FACT_COLUMNS)
+    merge_into_leg_state(spark, path, new)
+    return read_leg_state(spark, path)

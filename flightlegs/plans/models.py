@@ -28,8 +28,10 @@ def cancellation_propensity_model(spark: SparkSession, folder: str, release: str
 def country_demand_forecast(spark: SparkSession, folder: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Next season's counted passengers per destination country and weekday."""
     prepare(spark)
-    pairs = R.counted_pairs(facts_of(spark, folder), airports_of(spark, folder, release), None, None)
-    return M.demand_forecast(pairs)
+    facts = facts_of(spark, folder)
+    pairs = R.counted_pairs(facts, airports_of(spark, folder, release), None, None)
+    last_event = facts.agg(F.max("timestamp")).first()[0]
+    return M.demand_forecast(pairs, (last_event or dt.datetime.now(dt.timezone.utc)).date())
 
 
 def passenger_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -39,4 +41,5 @@ def passenger_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFram
                 .where(F.col("error").isNull()))
     parties = accepted.select(F.explode(F.array_distinct("passengers.uci")).alias("uci"),
                               F.size(F.array_distinct("passengers.uci")).alias("party_size"))
-    return M.segment_travellers(M.traveller_features(facts_of(spark, folder), parties), k)
+    facts = facts_of(spark, folder)
+    return M.segment_travellers(M.traveller_features(facts, parties.unionByName(M.booked_parties(facts))), k)

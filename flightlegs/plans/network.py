@@ -88,8 +88,11 @@ def stratified_leg_sample(spark: SparkSession, folder: str, fraction: float = 0.
     """Each fact row kept independently with probability ``fraction``.
 
     The same fraction applies to every booking status, so each stratum of n
-    rows yields about n x fraction rows; the same seed and input give the
-    same sample.
+    rows yields about n x fraction rows. A hash of the row's place in its
+    file decides, so the same seed and input give the same sample however the
+    files are split.
     """
     prepare(spark)
-    return facts_of(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = facts_of(spark, folder)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return rows.where(F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32))).select(*rows.columns)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flightlegs.operators import report as R
 from flightlegs.plans.common import airports_of, facts_of, latest_facts_of, prepare
-from flightlegs.schemas import DEFAULT_RELEASE
+from flightlegs.schemas import DEFAULT_RELEASE, FACT_COLUMNS
+from flightlegs.session import run_folder
 
 DEFAULT_START, DEFAULT_END = "20240101", "20241231"
 
@@ -148,17 +149,27 @@ def monthly_report_rows(spark: SparkSession, folder: str, first_month: str = "20
     return R.monthly_reports(_pairs(spark, folder, start, end, release))
 
 
-def enrich_legs_local_arrival_rows(spark: SparkSession, folder: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """Every fact row with its destination's country, zone and local calendar."""
+def months_between(first_month: str, last_month: str) -> list[str]:
+    """All months of a span, ends included, as ``YYYY-MM``."""
+    first, last = (int(y) * 12 + int(m) - 1 for y, m in (first_month.split("-"), last_month.split("-")))
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(first, last + 1)]
+
+
+def enrich_legs_local_arrival(spark: SparkSession, folder: str, release: str = DEFAULT_RELEASE,
+                              path: str | None = None) -> DataFrame:
+    """Every fact row with its destination's country, zone and local calendar.
+
+    The rows are stored as a table at ``path`` (a new one by default), which
+    is returned.
+    """
     prepare(spark)
-    from flightlegs.operators.joins import checked_broadcast
-    from flightlegs.schemas import FACT_COLUMNS
-    dest = checked_broadcast(R.destination_airports(airports_of(spark, folder, release))
-                             .select("destination_airport", "destination_country", "timezone_string"))
-    joined = facts_of(spark, folder).join(dest, "destination_airport")
-    out = R.with_local_calendar(joined)
-    return out.select(*FACT_COLUMNS, "destination_country", "timezone_string", "local_arrival_date",
-                      "season", "weekday")
+    dest = (R.destination_airports(airports_of(spark, folder, release))
+            .select("destination_airport", "destination_country", "timezone_string"))
+    rows = R.with_local_calendar(facts_of(spark, folder).join(dest, "destination_airport"))
+    target = path or run_folder(spark, "enriched-legs")
+    rows.select(*FACT_COLUMNS, "destination_country", "timezone_string", "local_arrival_date", "season",
+                "weekday").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("dt", "F", "R")]

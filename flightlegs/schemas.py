@@ -121,3 +121,6 @@ UTC_OFFSET_RANGE = (-26.0, 26.0)  # hours
 AIRPORT_FIELD_COUNT = 14
 
 DEFAULT_RELEASE = "2025-03"
+
+FLIGHT_SEATS_SCHEMA = ("announcement_id bigint, announced_at timestamp, operating_airline string, origin_airport string, "
+                       "destination_airport string, departure_date timestamp, seats bigint")

@@ -51,8 +51,9 @@ def _spark_context(spark: SparkSession):
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session; when it is unset a fresh
-    folder is created and registered as the checkpoint directory.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local
+    session gets a fresh folder; on a cluster that would be a disk that other
+    machines can't see, so the setting is required there.
     """
     sc = _spark_context(spark)
     if sc is not None:
@@ -61,6 +62,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
             return current
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="flightlegs-checkpoints-")
     if sc is not None:
         sc.setCheckpointDir(folder)

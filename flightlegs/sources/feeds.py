@@ -59,8 +59,13 @@ def glob_to_regex(pattern: str) -> str:
 
 
 def select_feed_files(lines: DataFrame, pattern: str, column: str = "feed_file") -> DataFrame:
-    """Rows whose feed file matches ``pattern`` (case-sensitive)."""
-    return lines.where(F.col(column).rlike(glob_to_regex(pattern)))
+    """Rows whose feed file matches ``pattern`` (case-sensitive).
+
+    The literal start of the pattern is a filter of its own, which Parquet
+    statistics serve.
+    """
+    literal = re.match(r"[^*?\[\]{}\\]*", pattern)[0].rstrip("/")
+    return lines.where(F.col(column).startswith(literal) & F.col(column).rlike(glob_to_regex(pattern)))
 
 
 def feed_day_prefix(day: str | dt.date) -> str:
@@ -71,5 +76,4 @@ def feed_day_prefix(day: str | dt.date) -> str:
 
 def select_landing_day(lines: DataFrame, day: str | dt.date, column: str = "feed_file") -> DataFrame:
     """Lines of the feed files that landed on ``day`` (by their path)."""
-    prefix = feed_day_prefix(day)
-    return lines.where(F.col(column).startswith(prefix) | F.col(column).contains("/" + prefix))
+    return lines.where(F.col(column).startswith(feed_day_prefix(day)))

@@ -43,15 +43,23 @@ def airport_release_lines(spark: SparkSession, folder: str, release: str) -> Dat
 
 def read_booking_text(spark: SparkSession, paths: str | list[str], *, recursive: bool = False,
                       glob_filter: str | None = None) -> DataFrame:
-    """Raw feed files as text, one row per line, blank lines kept.
+    """Raw feed files as text, one row per line, blank lines kept. Only a line feed ends a line.
 
     ``paths`` may be folders, globs or distributed-storage URIs. Returns
     ``feed_file`` (the file's URI) and ``line``.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     df = reader.load(paths)
     return df.select(F.col("_metadata.file_path").alias("feed_file"), F.col("value").alias("line"))
+
+
+def read_airport_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw airport files as text: ``line``, one row per line, blank ones kept.
+
+    A line feed ends a line, with a carriage return just before it.
+    """
+    return spark.read.text(paths, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("line"))

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 import rules_python as R
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from flightlegs.functions.zones import known_zone_names
 from flightlegs.operators.airports import classify_airport_lines

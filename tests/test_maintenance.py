@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 import glob
-import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from flightlegs.operators.latest import latest_leg_status
 from flightlegs.plans import exports, loading, maintenance, reporting
 from flightlegs.schemas import FACT_COLUMNS
 from flightlegs.session import configure_session, run_folder
+from flightlegs.sources.feeds import select_landing_day
 from flightlegs.sources.tables import read_booking_lines, read_passenger_legs
 
 
@@ -75,42 +75,38 @@ def test_month_folders_hold_their_months(spark, medium):
     assert one.where(F.date_format("arrival_date", "yyyy-MM") != "2024-03").count() == 0
 
 
-def test_daily_append_is_idempotent(spark, medium):
+def facts_from(lines):
+    from flightlegs.operators.bookings import classify_booking_lines, facts_from_classified
+    return facts_from_classified(classify_booking_lines(lines, keep=["line"]))
+
+
+def test_daily_append_replaces_a_day(spark, medium):
     configure_session(spark)
-    base = run_folder(spark, "test-daily")
-    facts, rejects = f"{base}/facts", f"{base}/rejects"
-    legs = read_passenger_legs(spark, medium)
     lines = read_booking_lines(spark, medium)
-    maintenance.seed_fact_table(spark, legs, facts)
-    maintenance.append_feed_day(spark, lines, "2025-06-01", facts, rejects)
-    once = rows(maintenance.read_fact_table(spark, facts))
-    maintenance.append_feed_day(spark, lines, "2025-06-02", facts, rejects)
-    maintenance.append_feed_day(spark, lines, "2025-06-01", facts, rejects)
-    twice = maintenance.read_fact_table(spark, facts)
-    day2 = maintenance.read_fact_table(spark, facts)
-    assert rows(twice) == rows(day2)
-    from flightlegs.operators.bookings import classify_booking_lines, facts_from_classified
-    from flightlegs.sources.feeds import select_landing_day
-    day1_facts = facts_from_classified(classify_booking_lines(select_landing_day(lines, "2025-06-01"),
-                                                              keep=["line"]))
-    assert once == rows(legs) + rows(day1_facts)
+    table = maintenance.LoadedParts(spark, run_folder(spark, "test-daily"), "load_day")
+    day1, day2 = (select_landing_day(lines, day) for day in ("2025-06-01", "2025-06-02"))
+    for day in ("2025-06-01", "2025-06-02", "2025-06-01"):
+        maintenance.append_feed_day(lines, day, table)
+    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(facts_from(day1)) + rows(facts_from(day2))
+    # The day's files now hold only a broken line (made up for the test).
+    broken = day1.limit(1).withColumn("line", F.lit("{"))
+    maintenance.append_feed_day(broken, "2025-06-01", table)
+    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(facts_from(day2))
+    assert table.rejects.read().where("load_day = '2025-06-01'").select("json").collect() == [("{",)]
 
 
 def test_resumed_load_equals_one_run(spark, medium):
     configure_session(spark)
     lines = read_booking_lines(spark, medium)
-    target = run_folder(spark, "test-resume")
-    assert not maintenance.resumable_booking_load(spark, lines, target, 500, max_chunks=2)
-    # A crash in the middle of the next chunk leaves partial, uncommitted output.
-    (loading_facts := loading.load_booking_events(spark, medium)).limit(5) \
-        .withColumn("chunk", F.lit(2)).write.mode("append").partitionBy("chunk").parquet(f"{target}/facts")
-    while not maintenance.resumable_booking_load(spark, lines, target, 500, max_chunks=1):
-        pass
-    schema = ", ".join(f"{c} {t}" for c, t in loading_facts.dtypes)
-    facts = maintenance.committed_output(spark, target, "facts", schema)
-    assert rows(facts) == rows(loading_facts)
-    rejects = maintenance.committed_output(spark, target, "rejects", "json string, error string")
-    assert rows(rejects) == rows(loading.reject_booking_lines(spark, medium))
+    table = maintenance.LoadedParts(spark, run_folder(spark, "test-resume"), "chunk")
+    assert not maintenance.resumable_booking_load(lines, table, 900, max_chunks=1)
+    # A crash in the middle of the next chunk leaves output that no log names.
+    whole = loading.load_booking_events(spark, medium)
+    table.facts.write(whole.limit(5).withColumn("chunk", F.lit("lost")), table.facts.next_run())
+    assert maintenance.resumable_booking_load(lines, table, 900)
+    assert maintenance.resumable_booking_load(lines, table, 900)
+    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(whole)
+    assert rows(table.rejects.read().select("json", "error")) == rows(loading.reject_booking_lines(spark, medium))
 
 
 def test_airport_merge_is_idempotent(spark, medium):
@@ -127,19 +123,20 @@ def test_airport_merge_is_idempotent(spark, medium):
     assert len(ids) == len(set(ids))
 
 
-def test_leg_state_upsert(spark, medium):
+def test_leg_state_merge_adds_only_changes(spark, medium):
     configure_session(spark)
     path = run_folder(spark, "test-state")
-    legs = read_passenger_legs(spark, medium)
-    from flightlegs.operators.bookings import classify_booking_lines, facts_from_classified
-    new = facts_from_classified(classify_booking_lines(read_booking_lines(spark, medium), keep=["line"]))
-    maintenance.write_leg_state(spark, legs, path)
-    maintenance.upsert_leg_state(spark, path, new)
-    current = spark.read.parquet(path).select(*FACT_COLUMNS)
-    expected = latest_leg_status(legs.unionByName(new))
-    assert rows(current) == rows(expected)
-    maintenance.upsert_leg_state(spark, path, new)
-    assert rows(spark.read.parquet(path).select(*FACT_COLUMNS)) == rows(expected)
+    legs, new = read_passenger_legs(spark, medium), facts_from(read_booking_lines(spark, medium))
+    latest_leg_status(legs).write.mode("overwrite").parquet(path)
+    before = spark.read.parquet(path).count()
+    expected = rows(latest_leg_status(legs.unionByName(new)))
+    maintenance.merge_into_leg_state(spark, path, new)
+    once = spark.read.parquet(path).count()
+    assert rows(maintenance.read_leg_state(spark, path)) == expected
+    assert once - before <= latest_leg_status(new).count()
+    maintenance.merge_into_leg_state(spark, path, new)
+    assert rows(maintenance.read_leg_state(spark, path)) == expected
+    assert spark.read.parquet(path).count() == once
 
 
 def test_latest_status_is_idempotent(spark, odd):
@@ -151,10 +148,47 @@ def test_latest_status_is_idempotent(spark, odd):
     assert rows(latest_leg_status(shuffled)) == rows(once)
 
 
-def test_monthly_backfill_rerun_replaces_month(spark, medium):
+def test_monthly_backfill_rerun_replaces_month(spark, medium, tmp_path):
     path = run_folder(spark, "test-backfill")
     first = rows(exports.monthly_report_backfill(spark, medium, path=path))  # collected before the rerun
-    exports.monthly_report_backfill(spark, medium, "2024-03", "2024-03", path=path)
-    assert rows(spark.read.parquet(path).select("report_month", "season", "weekday", "destination_country",
-                                                 "passengers_per_country")) == first
-    assert os.path.isdir(f"{path.removeprefix('file:')}/report_month=2024-03")
+    assert rows(exports.monthly_report_backfill(spark, medium, "2024-03", "2024-03", path=path)) == first
+    # March loses all its facts, and with them its report.
+    emptied = f"file://{tmp_path}/tables"
+    read_passenger_legs(spark, medium).where("arrival_date NOT BETWEEN '2024-03-01' AND '2024-04-01'").write.parquet(
+        f"{emptied}/passenger_legs.parquet")
+    spark.read.parquet(f"{medium}/airport_lines.parquet").write.parquet(f"{emptied}/airport_lines.parquet")
+    again = rows(exports.monthly_report_backfill(spark, emptied, "2024-03", "2024-03", path=path))
+    assert again == {row: n for row, n in first.items() if row[0] != "2024-03"} != first
+
+
+def test_rows_without_arrival_are_written_by_several_tasks(spark):
+    from flightlegs.operators.clustering import cluster_by_arrival
+    from flightlegs.schemas import FACT_SCHEMA
+    made_up = [(None, f"{i:016x}", 30, "ADT", "CONFIRMED", "KL", "AAA", "BBB", None, None) for i in range(20_000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        facts = cluster_by_arrival(spark.createDataFrame(made_up, FACT_SCHEMA))
+        sizes = [r["count"] for r in facts.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) >= 4 and max(sizes) < 10_000
+
+
+def test_report_csv_keeps_spaces(spark):
+    path = run_folder(spark, "test-csv")
+    report = spark.createDataFrame([("Winter", "Monday", " Padded, \"x\" ", 1)],
+                                   "season string, weekday string, destination_country string, passengers_per_country long")
+    exports.save_report_csv(report, path)
+    assert rows(exports.read_report_csv(spark, path)) == rows(report)
+
+
+def test_sample_does_not_depend_on_splits(spark, medium):
+    from flightlegs.plans.network import stratified_leg_sample
+    found = []
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(rows(stratified_leg_sample(spark, medium, 0.05)))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and found[0] != rows(stratified_leg_sample(spark, medium, 0.05, seed=1))
+    total = read_passenger_legs(spark, medium).count()
+    assert abs(sum(found[0].values()) - 0.05 * total) < 4 * (0.05 * 0.95 * total) ** 0.5

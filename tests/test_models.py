@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from flightlegs.operators import models as M
+from flightlegs.operators import report as R
 from flightlegs.plans import models
 from flightlegs.plans.common import airports_of, facts_of
 from flightlegs.schemas import LEG_KEY
@@ -36,10 +37,30 @@ def test_propensity_auc_not_below_baseline(spark, medium):
     assert airports_of(spark, medium).count() > 0
 
 
-def test_forecast_and_segments_cover_inputs(spark, medium):
-    forecast = models.country_demand_forecast(spark, medium)
-    assert forecast.where(F.col("forecast_passengers") < 0).count() == 0
-    assert forecast.select("season").distinct().count() == 1
+def test_forecast_beats_the_year_before_on_a_held_out_season(spark, medium):
+    facts = facts_of(spark, medium)
+    pairs = R.counted_pairs(facts, airports_of(spark, medium), None, None)
+    made = M.demand_forecast(pairs, dt.date(2024, 1, 15))  # forecasts spring 2024
+    assert {(r.season, r.season_year) for r in made.select("season", "season_year").distinct().collect()} == {("Spring", 2024)}
+
+    def season(year):
+        return {(r[0], r[1]): r[2] for r in pairs.where(F.col("local_arrival_date").between(
+            F.lit(dt.date(year, 3, 1)), F.lit(dt.date(year, 5, 31)))).groupBy("destination_country", "weekday").count().collect()}
+    truth, before = season(2024), season(2023)
+    forecast = {(r.destination_country, r.weekday): r.forecast_passengers for r in made.collect()}
+
+    def error(guess):
+        return sum((guess.get(k, 0) - truth.get(k, 0)) ** 2 for k in {*truth, *guess})
+    assert error(forecast) <= error(before)
+
+
+def test_segments_tell_made_up_groups_apart(spark, medium):
     segments = models.passenger_segments(spark, medium, k=4)
-    assert segments.select("segment").distinct().count() <= 4
     assert segments.count() == segments.select("uci").distinct().count()
+    assert segments.where("party_size < 1").count() == 0
+    made_up = [(f"family{i}", 20.0 + i % 3, 5.0, 60.0, 1.0, 1.0) for i in range(40)] + [
+        (f"commuter{i}", 45.0 + i % 3, 1.0, 5.0, 9.0, 40.0) for i in range(40)]
+    frame = spark.createDataFrame(made_up, ["uci", *M.SEGMENT_FEATURES])
+    found = {r.uci: r.segment for r in M.segment_travellers(frame, k=2).collect()}
+    assert len({found[f"family{i}"] for i in range(40)}) == 1
+    assert found["family0"] not in {found[f"commuter{i}"] for i in range(40)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 from flightlegs.plans import exports, loading, reporting
 from flightlegs.plans import report_sql as S
@@ -26,7 +26,7 @@ CASES = [
     (reporting.compare_report_periods, S.COMPARE_REPORT_PERIODS_SQL),
     (reporting.destination_growth_year_over_year, S.GROWTH_YEAR_OVER_YEAR_SQL),
     (reporting.report_dropout_reasons, S.DROPOUT_REASONS_SQL),
-    (reporting.enrich_legs_local_arrival_rows, S.ENRICHED_LEGS_SQL),
+    (reporting.enrich_legs_local_arrival, S.ENRICHED_LEGS_SQL),
     (exports.monthly_report_backfill, S.MONTHLY_REPORT_SQL),
     (exports.export_report_csv, S.DESTINATION_REPORT_SQL),
     (loading.load_airport_file, S.CLEAN_AIRPORTS_SQL),
