@@ -82,7 +82,8 @@ def cancellation_propensity(facts: DataFrame, airports: DataFrame, cutoff: dt.da
                  .agg(F.min("country").alias("destination_country")))
     legs = _features(leg_examples(facts)).join(countries, "destination_airport", "left")
     examples = StagedTables(facts.sparkSession, "leg-examples").write(
-        legs.select("*", *[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("none")).alias(f"k_{c}") for c in CATEGORIES]))
+        legs.select("*", *[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("none")).alias(f"k_{c}")
+                           for c in CATEGORIES]))
     boundary = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc))
     model = fit_cancellation_model(examples.where(F.col("booked_at") < boundary))
     if model_path:

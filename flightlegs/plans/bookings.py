@@ -84,7 +84,8 @@ def leg_status_history(spark: SparkSession, folder: str, path: str | None = None
     """
     prepare(spark)
     target = path or run_folder(spark, "leg-history")
-    status_periods(facts_of(spark, folder).unionByName(feed_facts(spark, folder))).write.mode("overwrite").parquet(target)
+    facts = facts_of(spark, folder).unionByName(feed_facts(spark, folder))
+    status_periods(facts).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

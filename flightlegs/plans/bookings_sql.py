@@ -32,7 +32,8 @@ DOUBLE_BOOKED_PASSENGERS_SQL = _with(_LATEST_CTE) + """
 SELECT x.uci, x.operating_airline AS first_airline, x.origin_airport AS first_origin,
        x.destination_airport AS first_destination, x.departure_date AS first_departure, x.arrival_date AS first_arrival,
        y.operating_airline AS second_airline, y.origin_airport AS second_origin,
-       y.destination_airport AS second_destination, y.departure_date AS second_departure, y.arrival_date AS second_arrival
+       y.destination_airport AS second_destination, y.departure_date AS second_departure,
+       y.arrival_date AS second_arrival
 FROM legs x JOIN legs y ON x.uci = y.uci AND x.n < y.n AND y.departure_date < x.arrival_date"""
 
 BOOKING_CURVE_BY_COUNTRY_SQL = _with(clean_airports_cte()) + """

@@ -177,7 +177,8 @@ def test_rows_without_arrival_are_written_by_several_tasks(spark):
 def test_report_csv_keeps_spaces(spark):
     path = run_folder(spark, "test-csv")
     report = spark.createDataFrame([("Winter", "Monday", " Padded, \"x\" ", 1)],
-                                   "season string, weekday string, destination_country string, passengers_per_country long")
+                                   "season string, weekday string, destination_country string, "
+                                   "passengers_per_country long")
     exports.save_report_csv(report, path)
     assert rows(exports.read_report_csv(spark, path)) == rows(report)
 

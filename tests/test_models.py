@@ -41,11 +41,12 @@ def test_forecast_beats_the_year_before_on_a_held_out_season(spark, medium):
     facts = facts_of(spark, medium)
     pairs = R.counted_pairs(facts, airports_of(spark, medium), None, None)
     made = M.demand_forecast(pairs, dt.date(2024, 1, 15))  # forecasts spring 2024
-    assert {(r.season, r.season_year) for r in made.select("season", "season_year").distinct().collect()} == {("Spring", 2024)}
+    assert made.select("season", "season_year").distinct().collect() == [("Spring", 2024)]
 
     def season(year):
-        return {(r[0], r[1]): r[2] for r in pairs.where(F.col("local_arrival_date").between(
-            F.lit(dt.date(year, 3, 1)), F.lit(dt.date(year, 5, 31)))).groupBy("destination_country", "weekday").count().collect()}
+        days = F.col("local_arrival_date").between(F.lit(dt.date(year, 3, 1)), F.lit(dt.date(year, 5, 31)))
+        counts = pairs.where(days).groupBy("destination_country", "weekday").count()
+        return {(r[0], r[1]): r[2] for r in counts.collect()}
     truth, before = season(2024), season(2023)
     forecast = {(r.destination_country, r.weekday): r.forecast_passengers for r in made.collect()}
 
