@@ -28,8 +28,7 @@ NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 #: Longer words are read in parts, and longer pieces aren't used.
 WORD_BYTES, PIECE_BYTES = 24, 10
 #: Words read side by side, and words whose result a task remembers.
-WORDS_AT_ONCE, WORDS_KNOWN = 16_384, 500_000
-TEXT_BYTES = 8_000_000
+WORDS_AT_ONCE, WORDS_KNOWN = 16_384, 300_000
 
 UNKNOWN = "und"
 ROUNDS = 4
@@ -167,7 +166,7 @@ def fit_languages(examples: DataFrame, model_file: str, rounds: int = ROUNDS) ->
     for _ in range(rounds if languages else 0):
         def expect(batches, chances=chances):
             total = np.zeros_like(chances)
-            for batch in text_chunks(batches, "text", TEXT_BYTES):
+            for batch in text_chunks(batches, "text"):
                 words = words_of(batch["text"], NOT_LETTERS, WORD_BYTES)
                 if not len(words.hashes):
                     continue
@@ -197,7 +196,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches):
-        for batch in text_chunks(batches, "text", TEXT_BYTES):
+        for batch in text_chunks(batches, "text"):
             languages, scores = shared.value.predict(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(languages, pa.string()), pa.array(scores)],
                                              ["id", "lang_pred", "score"])
@@ -213,4 +212,4 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str
     def known(texts: pa.Array) -> np.ndarray:
         languages, scores = shared.value.predict(texts)
         return (np.array(languages) != UNKNOWN) & (scores >= least)
-    return keep_rows(docs, text_col, known, TEXT_BYTES)
+    return keep_rows(docs, text_col, known)

@@ -67,10 +67,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse: bytes a to b hash to ``(sums[b] - sums[a]) * inverses[a]``."""
-    inverse = pow(_BASE, -1, 1 << 64)
+    """At least ``size`` powers of the hash base and of its inverse.
+
+    Bytes a to b hash to ``(sums[b] - sums[a]) * inverses[a]``, with sums of byte codes times powers.
+    """
+    return _powers(max(CHUNK_BYTES, size).bit_length())
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    size, inverse = 1 << bits, pow(_BASE, -1, 1 << 64)
     return tuple(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, b, np.uint64)]))
                  for b in (_BASE, inverse))
 
@@ -123,7 +130,7 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, longest: int | No
         number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts = np.repeat(starts, parts) + longest * number
         ends = np.minimum(starts + longest, np.repeat(ends, parts))
-    factors, inverses = powers(1 << int(len(data)).bit_length())
+    factors, inverses = powers(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * factors[:len(data)], dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * inverses[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
