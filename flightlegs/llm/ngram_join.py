@@ -172,6 +172,11 @@ class NgramJoin:
         """Whether an overlap links two sets ``a`` and ``b``."""
         return F.expr(f"{100 + self.percent} * ({overlap}) >= {self.percent} * (a.n + b.n)")
 
+    def enough_with(self, met: str) -> Column:
+        """Whether ``met`` common prefix n-grams can link two sets, if all n-grams behind the prefixes are common."""
+        behind = ", ".join(f"({self.percent} * {x}.n + 99) div 100 - {x}.matches" for x in "ab")
+        return self.enough(f"{met} + greatest({behind})")
+
     def may_meet_first(self) -> Column:
         """Whether two classes can link if this token is the first they share.
 
@@ -187,11 +192,10 @@ class NgramJoin:
         That is the smaller number of matches the two ask for, and enough to
         link them if all n-grams behind the prefixes are common as well.
         """
-        behind = ", ".join(f"({self.percent} * {x}.n + 99) div 100 - {x}.matches" for x in "ab")
         met = "size(array_intersect(a.tokens, b.tokens))"
         return (pairs.join(prefixes.alias("a"), F.col("a.id") == F.col("src"))
                 .join(prefixes.alias("b"), F.col("b.id") == F.col("dst"))
-                .where(F.expr(f"{met} >= least(a.matches, b.matches)") & self.enough(f"{met} + greatest({behind})"))
+                .where(F.expr(f"{met} >= least(a.matches, b.matches)") & self.enough_with(met))
                 .select("src", "dst"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -229,12 +233,13 @@ class NgramJoin:
         near = self.links(self.candidates(self.near_hub(postings), prefixes))
         found = self.stage.write(connected_components(ids, near).withColumnRenamed("vertex", "id"))
 
-        placed = postings.join(found, "id")
+        placed = postings.join(found, "id").join(prefixes.select("id", F.size("tokens").alias("posted")), "id")
         undecided = (placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                      .where("_low < _high").select("token"))
         rest = self.stage.write(placed.join(undecided, "token", "left_semi"))
         apart = (rest.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token"))
-                                      & (F.col("a.component") < F.col("b.component")) & self.may_meet_first())
+                                      & (F.col("a.component") < F.col("b.component")) & self.may_meet_first()
+                                      & self.enough_with("least(a.posted, b.posted)"))
                  .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
         more = self.links(self.candidates(apart, prefixes))
         if more.isEmpty():
