@@ -45,15 +45,17 @@ class ReplyTrees:
             self.messages.select("id", "parent", "score").join(known.withColumn("up", F.col("parent")), "parent", "left")
             .select("id", "up", F.col("id").alias("root"), F.lit(1).cast("long").alias("depth"), "score"))
         links, rounds = [], step.count().bit_length()
-        while len(links) <= rounds and not step.where("up IS NOT NULL").isEmpty():
-            links.append(step.where("up IS NOT NULL").select("id", "up"))
-            above = step.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"),
-                                F.col("depth").alias("more"), F.col("score").alias("extra"))
-            step = self.stage.write(step.join(above, "up", "left").select(
-                "id", F.col("next").alias("up"), F.coalesce("top", "root").alias("root"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score")))
-        return links, step.where("up IS NULL").drop("up")  # what still leads on leads into a circle
+        finished, climbing = step.where("up IS NULL"), step.where("up IS NOT NULL")
+        while len(links) <= rounds and not climbing.isEmpty():
+            links.append(climbing.select("id", "up"))
+            above = finished.unionByName(climbing).select(
+                F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"),
+                F.col("depth").alias("more"), F.col("score").alias("extra"))
+            step = self.stage.write(climbing.join(above, "up").select(
+                "id", F.col("next").alias("up"), F.col("top").alias("root"),
+                (F.col("depth") + F.col("more")).alias("depth"), (F.col("score") + F.col("extra")).alias("score")))
+            finished, climbing = finished.unionByName(step.where("up IS NULL")), step.where("up IS NOT NULL")
+        return links, finished  # what still climbs is in a circle, or below one
 
     def paths(self, branches: int) -> DataFrame:
         """``leaf, rank, id`` and the message's ``depth`` for the best ``branches`` paths of each tree."""
