@@ -23,6 +23,9 @@ from flightlegs.llm.words import text_chunks
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens of such vocabularies that are no merges. Where a text spells one, it is read as that token.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+
 #: Documents per bin. Each bin leaves a window or two partly empty.
 BIN_DOCUMENTS = 8192
 
@@ -33,7 +36,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 def byte_bpe(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file: lines of a base64 token and its id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, special_tokens=ADDED_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -87,7 +90,7 @@ def _cut(ranks, window: int, end_id: int):
         for batch in text_chunks(batches, "text"):
             encoding, rows = byte_bpe(ranks.value), []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 rows += [(key, start, len(piece), len(ids), piece.tobytes())
                          for start in range(0, len(ids), window) for piece in [ids[start:start + window]]]
             yield pa.RecordBatch.from_arrays(
@@ -123,8 +126,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     offset``. ``ids`` holds little-endian unsigned 32-bit numbers, ``start``
     is the piece's place in its document and ``offset`` that in its sequence,
     where pieces follow each other without gaps. ``ranks_file`` is a rank file
-    of a byte-level BPE vocabulary, readable where the job is started. Ids of
-    documents are whole numbers; a repeated row is packed as often.
+    of a byte-level BPE vocabulary, readable where the job is started. A text
+    that spells one of ``ADDED_TOKENS`` gets that token's id. Ids of documents
+    are whole numbers; a repeated row is packed as often.
     """
     spark = docs.sparkSession
     with open(ranks_file, "rb") as file:

@@ -19,7 +19,6 @@ def test_pieces_rebuild_every_document_and_fill_sequences(spark):
     rows = pack_documents(docs.repartition(3), f"{FOLDER}/byte_bpe_50k.tiktoken", window=256).collect()
 
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for key, text in enumerate(texts):
         pieces = sorted((r.start, np.frombuffer(r.ids, "<u4").tolist(), r.length, r.doc_tokens)
                         for r in rows if r.doc_id == key)
@@ -40,6 +39,12 @@ def test_pieces_rebuild_every_document_and_fill_sequences(spark):
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_added_tokens_get_their_own_id(spark):
+    docs = spark.createDataFrame([(1, " <|endoftext|>")], "doc_id long, text string")  # made up for the test
+    row = pack_documents(docs, f"{FOLDER}/byte_bpe_50k.tiktoken").first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [220, 50256, 1]
+
+
 def test_the_tightest_window_is_chosen():
     rng = random.Random(4)
     windows, rooms = OpenWindows(50), []
