@@ -33,7 +33,7 @@ FAN_OUT = 16
 class Record(NamedTuple):
     digest: bytes
     content: bytes
-    keep: int
+    keep: int | None
     copies: int
 
 
@@ -60,7 +60,8 @@ class ContentTable:
         at = self._slot(record)
         if (group := self.slots[at]) >= 0:
             old = self.groups[group]
-            self.groups[group] = old._replace(keep=max(old.keep, record.keep), copies=old.copies + record.copies)
+            keep = max(old.keep, record.keep, key=lambda number: (number is not None, number))
+            self.groups[group] = old._replace(keep=keep, copies=old.copies + record.copies)
             return 0
         self.slots[at] = len(self.groups)
         self.groups.append(record)
@@ -81,7 +82,7 @@ def _read(file) -> Iterator[Record]:
 
 
 def grace_groups(records: Iterable[Record], table_bytes: int = TABLE_BYTES, level: int = 0) -> Iterator[Record]:
-    """One record per distinct content, with the largest ``keep`` and the sum of ``copies``.
+    """One record per distinct content, with the largest ``keep`` (null is the smallest) and the sum of ``copies``.
 
     Once the table is full, contents it knows are still merged and all others
     go to spill files by the next digits of their digest. Each file is then a
@@ -155,14 +156,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal if identical after A-Z are lower-cased; a null text counts
     as empty. Of equal texts the row with the largest id stays. Returns one row
     per input row, repeated ids included: ``id_col, keep_id, group_size, kept,
-    text_sha256``. Ids are whole numbers and not null.
+    text_sha256``. Ids are whole numbers. A null id counts as smaller than all
+    others, so ``keep_id`` is null where no row of a group has an id.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     own = rows.mapInArrow(_own_copies, "digest binary, content binary, keep_id long, copies long")
     groups = own.repartition("digest").mapInArrow(_all_copies, "digest binary, keep_id long, group_size long")
     # A text with very many copies makes one digest hot here; adaptive execution splits that side of the join.
     return (rows.mapInArrow(_digests, "id long, digest binary").join(groups, "digest")
-            .select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+            .select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 

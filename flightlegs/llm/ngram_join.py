@@ -36,6 +36,8 @@ MOST_MATCHES = 16
 #: Cells of the bit table that thins out texts before they are shuffled (2 MB of bits).
 MEMBER_BITS = 24
 
+#: What tells the sets of two classes apart.
+SAME = ["n", "sum_a", "sum_b"]
 SETS = "id long, n int, sum_a long, sum_b long, matches int, rare int, prefix binary"
 
 
@@ -54,6 +56,11 @@ def matches_needed(expected: np.ndarray, needed: int) -> int:
     return int(m[np.argmin(posted + len(expected) * places / m)])
 
 
+def _sums(items: np.ndarray) -> list[int]:
+    """Two sums over a set that, with its size, stand for the set."""
+    return np.array([items.sum(), mixed(items ^ np.uint64(len(items))).sum()], np.uint64).view(np.int64).tolist()
+
+
 def _describe(rarity, size: int, percent: int):
     def describe(batches):
         for batch in text_chunks(batches, "text"):
@@ -72,8 +79,7 @@ def _describe(rarity, size: int, percent: int):
                 order = np.argsort(rank, kind="stable")
                 needed = (percent * n + 99) // 100
                 matches = matches_needed(np.exp2(np.minimum(rank[order], 400) / EIGHTHS), needed)
-                sums = np.array([items.sum(), mixed(items ^ np.uint64(n)).sum()], np.uint64).view(np.int64)
-                rows.append((n, *sums.tolist(), matches, int((rank < 0).sum()),
+                rows.append((n, *_sums(items), matches, int((rank < 0).sum()),
                              items[order[:n - needed + matches]].tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int32(),
                                                                    pa.int32(), pa.binary()))]
@@ -128,7 +134,9 @@ def _whole_sets(size: int):
             sets = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             items = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"], items], ["id", "items"])
+            sums = [(len(s), *_sums(s)) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(zip(*sums), (pa.int32(), pa.int64(), pa.int64()))), items], [*SAME, "items"])
     return whole_sets
 
 
@@ -161,6 +169,15 @@ class NgramJoin:
         shared = self.texts.sparkSession.sparkContext.broadcast(rarity)
         return self.stage.write(self.texts.mapInArrow(_describe(shared, self.size, self.percent), SETS))
 
+    def group(self, sets: DataFrame) -> DataFrame:
+        """A row per class, numbered anew: ids of documents may be null or repeated. ``first`` is its first document."""
+        first = F.struct(F.col("id").isNull().alias("nameless"), "id")
+        self.classes = self.stage.write(
+            sets.where("n > 0").groupBy(*SAME).agg(
+                F.min(first).alias("first"), F.min_by(F.struct("matches", "rare", "prefix"), first).alias("_rest"))
+            .select(F.monotonically_increasing_id().alias("id"), *SAME, "first", "_rest.*"))
+        return self.classes
+
     def postings(self, classes: DataFrame) -> DataFrame:
         """The posted tokens that several classes have, with their place in the class's set and its size."""
         rows = (classes.select("id", "prefix").mapInArrow(_post, "token long, id long, place int")
@@ -204,8 +221,11 @@ class NgramJoin:
         if pairs.isEmpty():
             return pairs
         ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        sets = self.stage.write(possible_members(self.texts, ids).join(ids, "id", "left_semi")
-                                .mapInArrow(_whole_sets(self.size), "id long, items array<long>"))
+        wanted = self.stage.write(self.classes.join(ids, "id", "left_semi").select("id", "first", *SAME))
+        # Several rows can have the first document's id, so the set decides which are meant.
+        sets = self.stage.write(possible_members(self.texts, wanted.select("first.id"))
+                                .mapInArrow(_whole_sets(self.size), "n int, sum_a long, sum_b long, items array<long>")
+                                .dropDuplicates(SAME).join(wanted, SAME).select("id", "items"))
         overlap = F.size(F.array_intersect("a", "b"))
         return self.stage.write(
             pairs.join(sets.select(F.col("id").alias("src"), F.col("items").alias("a")), "src")
@@ -256,21 +276,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document's set holds its distinct runs of ``size`` words; a shorter text is
     one run; null texts and texts without words have an empty set and link
     with nothing. Two documents link when ``100 * intersection >= percent *
-    union``. ``component_id`` is the smallest id reachable over links.
+    union``. ``component_id`` is the smallest id reachable over links, and null
+    if no document there has an id.
 
-    Ids are whole numbers. A row that is repeated is returned as often.
+    Ids are whole numbers or null. A row that is repeated is returned as often.
     """
     join = NgramJoin(docs, id_col, text_col, size, percent)
     sets = join.describe()
-    same = ["n", "sum_a", "sum_b"]
-    classes = join.stage.write(sets.where("n > 0").groupBy(*same).agg(
-        F.min("id").alias("id"), F.min_by(F.struct("matches", "rare", "prefix"), "id").alias("_rest"))
-        .select(*same, "id", "_rest.*"))
+    classes = join.group(sets)
     found = join.components(join.postings(classes))
-    placed = (classes.select(*same, "id").join(found, "id", "left")
-              .select(*same, F.coalesce("component", "id").alias("component_id")))
+    named = classes.select("id", *SAME, F.col("first.id").alias("doc"))
+    smallest = found.join(named, "id").groupBy("component").agg(F.min("doc").alias("smallest"))
+    placed = (named.join(found.join(smallest, "component").select("id", "smallest"), "id", "left")
+              .select(*SAME, F.coalesce("smallest", "doc").alias("component_id")))
     # Copies make a set's sums hot on the left; adaptive execution splits that side of the join.
-    return (sets.select("id", *same).join(placed, same, "left")
+    return (sets.select("id", *SAME).join(placed, SAME, "left")
             .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))
 

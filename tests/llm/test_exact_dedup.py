@@ -29,6 +29,14 @@ def test_groups_match_brute_force_on_odd_rows(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(e[0] for e in expected(rows) if e[3])
 
 
+def test_rows_without_an_id_yield_to_others(spark):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (3, "B"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in D.duplicate_groups(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, None, 2, True)] * 2 + [(None, 3, 2, False), (3, 3, 2, True),
+                                                                         (None, None, 1, True)], key=str)
+
+
 def test_no_rows(spark):
     assert D.duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

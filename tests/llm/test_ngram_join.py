@@ -60,6 +60,15 @@ def test_components_match_brute_force(spark):
         assert len({c for _, _, c in want}) < len(want) - 10
 
 
+def test_null_and_repeated_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(None, a), (None, a + " end"), (None, b), (7, b + " end"), (9, b), (9, c), (9, c), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, J.near_duplicate_groups(docs).collect()), key=str)
+    assert got == sorted([(None, 96, None), (None, 97, None), (None, 96, 7), (7, 97, 7), (9, 96, 7), (9, 96, 9),
+                          (9, 96, 9), (None, 0, None)], key=str)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (1, text + " end"), (2, "other"), (4, None), (5, None)]
