@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlegs.llm.words import text_chunks
 
@@ -144,10 +145,46 @@ def _all_copies(batches):
     return _batches(grace_groups(records()), schema, lambda g: (g.digest, g.keep, g.copies))
 
 
+def digests(texts: pa.Array) -> pa.Array:
+    """What tells texts apart; a null text is an empty one."""
+    return pa.array([hashlib.sha256((text or "").encode().lower()).digest() for text in texts.to_pylist()], pa.binary())
+
+
 def _digests(batches):
     for batch in text_chunks(batches, "text"):
-        digests = [hashlib.sha256((text or "").encode().lower()).digest() for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(digests, pa.binary())], ["id", "digest"])
+        yield pa.RecordBatch.from_arrays([batch["id"], digests(batch["text"])], ["id", "digest"])
+
+
+def _digest_last(batches):
+    """The last column is a text and gives way to its digest."""
+    for whole in batches:
+        for batch in text_chunks([whole], whole.schema.names[-1]):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], digests(batch.columns[-1])], batch.schema.names)
+
+
+def one_row_each(docs: DataFrame, stay: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A single row of ``docs``, with all its columns, for each ``id, digest`` in ``stay``.
+
+    Repeated rows go before anything is shuffled, as far as a task can see them.
+    """
+    def name(column: str):
+        return F.coalesce(F.col(column).cast("long").cast("string"), F.lit("")).alias("_id")
+
+    rows = docs.select("*", name(id_col), F.col(text_col).cast("string").alias("_digest"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("_digest", T.BinaryType())])
+    return (rows.mapInArrow(_digest_last, schema).dropDuplicates(["_id", "_digest"])
+            .join(stay.select(name("id"), F.col("digest").alias("_digest")), ["_id", "_digest"], "left_semi")
+            .select(*(F.col(f"`{column}`") for column in docs.columns)))
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """``digest, keep_id, group_size`` for each distinct text of ``id, text``."""
+    own = rows.mapInArrow(_own_copies, "digest binary, content binary, keep_id long, copies long")
+    return own.repartition("digest").mapInArrow(_all_copies, "digest binary, keep_id long, group_size long")
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,16 +196,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text_sha256``. Ids are whole numbers. A null id counts as smaller than all
     others, so ``keep_id`` is null where no row of a group has an id.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    own = rows.mapInArrow(_own_copies, "digest binary, content binary, keep_id long, copies long")
-    groups = own.repartition("digest").mapInArrow(_all_copies, "digest binary, keep_id long, group_size long")
+    rows = _texts(docs, id_col, text_col)
     # A text with very many copies makes one digest hot here; adaptive execution splits that side of the join.
-    return (rows.mapInArrow(_digests, "id long, digest binary").join(groups, "digest")
+    return (rows.mapInArrow(_digests, "id long, digest binary").join(_groups(rows), "digest")
             .select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text no document with a larger id repeats."""
-    stay = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_stays")).distinct()
-    return docs.join(stay, F.col(id_col) == F.col("_stays"), "left_semi")
+    """One row of ``docs``, with all its columns, for each distinct text: one with the largest id."""
+    stay = _groups(_texts(docs, id_col, text_col)).select(F.col("keep_id").alias("id"), "digest")
+    return one_row_each(docs, stay, id_col, text_col)

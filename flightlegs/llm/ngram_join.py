@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlegs.llm.exact_dedup import digests, one_row_each
 from flightlegs.llm.shingles import EIGHTHS, Rarity, measure_rarity, run_hashes, shingles_of
 from flightlegs.llm.words import mixed, text_chunks, words_of
 from flightlegs.operators.graph import connected_components
@@ -38,7 +39,7 @@ MEMBER_BITS = 24
 
 #: What tells the sets of two classes apart.
 SAME = ["n", "sum_a", "sum_b"]
-SETS = "id long, n int, sum_a long, sum_b long, matches int, rare int, prefix binary"
+SETS = "id long, n int, sum_a long, sum_b long, matches int, rare int, prefix binary, digest binary"
 
 
 def matches_needed(expected: np.ndarray, needed: int) -> int:
@@ -83,8 +84,8 @@ def _describe(rarity, size: int, percent: int):
                              items[order[:n - needed + matches]].tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int32(),
                                                                    pa.int32(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns],
-                                             ["id", "n", "sum_a", "sum_b", "matches", "rare", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns, digests(batch["text"])],
+                                             ["id", "n", "sum_a", "sum_b", "matches", "rare", "prefix", "digest"])
     return describe
 
 
@@ -171,7 +172,7 @@ class NgramJoin:
 
     def group(self, sets: DataFrame) -> DataFrame:
         """A row per class, numbered anew: ids of documents may be null or repeated. ``first`` is its first document."""
-        first = F.struct(F.col("id").isNull().alias("nameless"), "id")
+        first = F.struct(F.col("id").isNull().alias("nameless"), "id", "digest")
         self.classes = self.stage.write(
             sets.where("n > 0").groupBy(*SAME).agg(
                 F.min(first).alias("first"), F.min_by(F.struct("matches", "rare", "prefix"), first).alias("_rest"))
@@ -297,7 +298,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                          percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their group."""
-    stay = (near_duplicate_groups(docs, id_col, text_col, size, percent)
-            .where(F.col("component_id") == F.col(id_col)).select(F.col(id_col).alias("_stays")).distinct())
-    return docs.join(stay, F.col(id_col) == F.col("_stays"), "left_semi")
+    """One row of ``docs``, with all its columns, for each group: one with the smallest id.
+
+    A row without an id only stays if no row of its group has one. Texts
+    without words are groups of their own, but a repeated row stays once.
+    """
+    join = NgramJoin(docs, id_col, text_col, size, percent)
+    sets = join.describe()
+    classes = join.group(sets)
+    found = join.components(join.postings(classes))
+    first = (classes.select("id", "first").join(found, "id", "left").groupBy(F.coalesce("component", "id"))
+             .agg(F.min("first").alias("first")).select("first.id", "first.digest"))
+    return one_row_each(docs, first.unionByName(sets.where("n = 0").select("id", "digest")), id_col, text_col)

@@ -37,6 +37,13 @@ def test_rows_without_an_id_yield_to_others(spark):
                                                                          (None, None, 1, True)], key=str)
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (2, "A"), (2, "b"), (3, "b"), (None, "c"), (None, "C"), (None, "b"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = D.drop_duplicates(docs.union(docs).repartition(3)).collect()
+    assert sorted(((r.doc_id, lowered(r.text)) for r in left), key=str) == [(2, "a"), (3, "b"), (4, ""), (None, "c")]
+
+
 def test_no_rows(spark):
     assert D.duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

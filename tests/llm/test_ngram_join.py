@@ -77,6 +77,14 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == ["doc_id", "text"] and sorted(r.doc_id for r in left.collect()) == [1, 2, 4, 5]
 
 
+def test_repeated_rows_and_rows_without_an_id_stay_once(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(3, a), (1, a + " end"), (None, a), (None, b), (None, b + " end"), (1, c), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = J.drop_near_duplicates(docs.union(docs).repartition(3)).collect()
+    assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in left) == [("1", "a"), ("1", "c"), ("4", "-"), ("None", "b")]
+
+
 def test_no_rows(spark):
     assert J.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
