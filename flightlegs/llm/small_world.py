@@ -1,6 +1,6 @@
 """Approximate nearest neighbours: a small-world graph per shard, results merged.
 
-Vectors are dealt out to shards of bounded size. A task builds the hierarchical
+Vectors are dealt out to shards of bounded size and similar length (norm). A task builds the hierarchical
 graph of its shard, as plain arrays of neighbour numbers, and sends the queries
 through it as they arrive, many abreast. The best of all shards are the result.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a shard, on average. A task holds one shard and its graph, about 600 bytes a vector of length 64.
 SHARD_ROWS = 16_384
+#: Vectors of a shard differ in length by a factor of at most 2 to this power, so single precision tells them apart.
+OCTAVES = 3
 #: Neighbours of a node (twice as many on the ground layer), and how many nodes a search keeps in view.
 NEIGHBOURS, VIEW_BUILDING, VIEW_SEARCHING = 16, 64, 192
 ABREAST = 256
@@ -131,18 +133,21 @@ class SmallWorld:
 class Shard:
     """Vectors by id; equal vectors are one node."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         distinct, node = np.unique(vectors, axis=0, return_inverse=True)
         order = np.lexsort((ids, node))
         self.ids, self.distinct = ids[order], distinct
         self.begins = np.searchsorted(node.ravel()[order], np.arange(len(distinct) + 1))
         # One more coordinate makes all vectors equally long without changing products with queries.
-        missing = np.sqrt(np.maximum(0, longest**2 - (distinct**2).sum(axis=1)))
-        self.graph = SmallWorld(np.hstack([distinct, missing[:, None]]) / longest)
+        scaled = distinct / np.abs(distinct).max()
+        squares = (scaled**2).sum(axis=1)
+        missing = np.sqrt(squares.max() - squares)
+        self.graph = SmallWorld(np.hstack([scaled, missing[:, None]]) / np.sqrt(squares.max()))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple[int, int, float]]:
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        found = self.graph.nearest(np.hstack([queries / lengths, np.zeros_like(lengths)]).astype(np.float32))
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        lengths = np.linalg.norm(scaled, axis=1, keepdims=True)
+        found = self.graph.nearest(np.hstack([scaled / lengths, np.zeros_like(lengths)]).astype(np.float32))
         rows = []
         for query_id, query, nodes in zip(query_ids.tolist(), queries, found):
             nodes = nodes[nodes >= 0]
@@ -153,7 +158,7 @@ class Shard:
         return rows
 
 
-def _search(count: int, longest: float):
+def _search(count: int):
     def matrix(batch):
         return np.array(batch["vector"].to_pylist(), float)
 
@@ -172,7 +177,7 @@ def _search(count: int, longest: float):
                         gathered.append((stored["id"].to_numpy(), matrix(stored)))
                     if asked.any() and (gathered or shard):
                         if shard is None:
-                            shard = Shard(*(np.concatenate(x) for x in zip(*gathered)), longest)
+                            shard = Shard(*(np.concatenate(x) for x in zip(*gathered)))
                             gathered = []
                         asking = rows.filter(pa.array(asked))
                         found = shard.search(asking["id"].to_numpy(), matrix(asking), count)
@@ -202,20 +207,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
             "AND exists(vector, x -> x != 0)")
 
     rows = usable(vectors)
-    size = F.size("vector").alias("size")
-    lengths = (rows.groupBy(size).agg(F.count(F.lit(1)).alias("rows"), F.max(
-        F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))")).alias("longest")))
-    usual = lengths.orderBy(F.desc("rows"), "size").first()
+    usual = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "size").first()
     if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shards = -(-usual.rows // shard_rows)
-    stored = rows.where(F.size("vector") == usual.size).select(
-        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asked"), "id", "vector")
+    # Logarithms, as the squares of large or small numbers may leave the range of doubles. Length 1 is amid its range.
+    largest = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    length_range = F.floor((F.log2(largest) + F.log2(squares) / 2) / OCTAVES + 0.5).cast("int")
+    stored = rows.where(F.size("vector") == usual.size).withColumn("range", length_range)
+    shards, dealt = 0, []
+    for part in stored.groupBy("range").agg(F.count(F.lit(1)).alias("rows")).collect():
+        count_here = -(-part.rows // shard_rows)
+        dealt += [F.lit(part.range), F.struct(F.lit(shards).alias("first"), F.lit(count_here).alias("count"))]
+        shards += count_here
+    place = F.create_map(*dealt)[F.col("range")]
+    stored = stored.select((place["first"] + F.pmod(F.xxhash64("id"), place["count"])).cast("long").alias("shard"),
+                           F.lit(False).alias("asked"), "id", "vector")
     asked = usable(queries).where(F.size("vector") == usual.size).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("asked"),
         "id", "vector")
     found = (stored.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asked")
-             .mapInArrow(_search(count, usual.longest), "query_id long, vec_id long, score double"))
+             .mapInArrow(_search(count), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

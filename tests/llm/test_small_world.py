@@ -35,6 +35,20 @@ def test_recall_exact_scores_and_order(spark):
     assert [i for i, _ in got[100][:20]] == [i for i, _ in want[100][:20]]
 
 
+def test_very_long_vectors_do_not_hide_the_others(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10_000
+    rows = {i: v.tolist() for i, v in enumerate(vectors)}
+    frame = spark.createDataFrame([*rows.items(), (5000, [1e-200] * 24)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(frame, frame.where("vec_id % 20 = 0 AND vec_id < 3000")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = brute_force(rows, range(0, 3000, 20), 20)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) > 0.95
+
+
 def test_few_rows_and_none(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     rows = nearest_neighbours(frame, frame.where("vec_id = 0")).collect()
