@@ -30,6 +30,10 @@ WORD_BYTES, PIECE_BYTES = 24, 10
 #: Words read side by side, and words whose result a task remembers.
 WORDS_AT_ONCE, WORDS_KNOWN = 16_384, 300_000
 
+#: A text is foreign to all languages if a letter is this many times as surprising as in labelled documents. Known
+#: languages on new subjects stay below that. The allowance, in nats, is for short texts, where a rare word says little.
+FOREIGN, ALLOWANCE = 3.0, 20.0
+
 UNKNOWN = "und"
 ROUNDS = 4
 
@@ -109,6 +113,8 @@ class LanguageModel:
     languages: list[str]
     pieces: Pieces
     chances: np.ndarray
+    #: The most surprise a letter, in nats, that a text in one of the languages has on average.
+    most_surprise: float = np.inf
     known: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     scores: np.ndarray | None = None
 
@@ -129,14 +135,30 @@ class LanguageModel:
         self.known, self.scores = known[order], np.concatenate([self.scores, fresh])[order]
         return self.scores[np.searchsorted(self.known, distinct)], row
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``[text, language]`` log probabilities, and the letters of each text's words with a space before each."""
         words = words_of(texts, NOT_LETTERS, WORD_BYTES)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if len(words.hashes) and self.languages:
-            scores, row = self.word_scores(words, text_bytes(texts)[0])
+            data = text_bytes(texts)[0]
+            scores, row = self.word_scores(words, data)
             text = np.repeat(np.arange(len(texts)), np.diff(words.first))
             for i in range(len(self.languages)):
                 totals[:, i] = np.bincount(text, scores[row, i], minlength=len(texts))
+            letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # the other bytes continue a letter
+            sizes = np.bincount(text, letters[words.ends] - letters[words.starts] + 1, minlength=len(texts))
+        return totals, sizes
+
+    def known_language(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have letters and are in one of the languages, whichever it is."""
+        if not self.languages:
+            return np.zeros(len(texts), bool)
+        totals, sizes = self.read(texts)
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
+        return lettered & (-totals.max(axis=1) <= self.most_surprise * sizes + ALLOWANCE)
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        totals, _ = self.read(texts)
         lettered = [bool(self.languages) and any(map(str.isalpha, t or "")) for t in texts.to_pylist()]
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -183,7 +205,20 @@ def fit_languages(examples: DataFrame, model_file: str, rounds: int = ROUNDS) ->
         tables = examples.coalesce(16).mapInArrow(expect, "counts binary").collect()
         chances = _normalised(sum(np.frombuffer(t.counts, np.float32).astype(float).reshape(chances.shape)
                                   for t in tables))
-    return LanguageModel(languages, pieces, chances)
+    model = LanguageModel(languages, pieces, chances)
+
+    def surprise(batches):
+        for batch in text_chunks(batches, "text"):
+            totals, sizes = model.read(batch["text"])
+            spent = -totals.max(axis=1)
+            most = (spent / np.maximum(sizes, 1)).max()
+            yield pa.RecordBatch.from_arrays([pa.array([float(x)]) for x in (spent.sum(), sizes.sum(), most)],
+                                             ["spent", "size", "most"])
+    if languages:
+        seen = examples.coalesce(16).mapInArrow(surprise, "spent double, size double, most double").agg(
+            F.sum("spent").alias("spent"), F.sum("size").alias("size"), F.max("most").alias("most")).first()
+        model.most_surprise = max(FOREIGN * seen.spent / max(seen.size, 1), seen.most)
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -205,11 +240,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     return rows.mapInArrow(identify, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in a language the model knows, with a score of at least ``least``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, in a language the model knows.
 
-    def known(texts: pa.Array) -> np.ndarray:
-        languages, scores = shared.value.predict(texts)
-        return (np.array(languages) != UNKNOWN) & (scores >= least)
-    return keep_rows(docs, text_col, known)
+    It needn't be clear which one: a short text may well be in several.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, text_col, lambda texts: shared.value.known_language(texts))

@@ -46,6 +46,18 @@ def test_language(spark):
     assert {r.lang_pred for r in language_id.identify_language(docs, empty).collect()} == {"und"}
 
 
+def test_foreign_texts_go_and_texts_in_several_languages_stay(spark):
+    rng = random.Random(6)
+    rows = [(i, text(rng), f"a{i % 3}") for i in range(60)]  # three languages that are the same
+    short = [(100, "Ing"), (101, "OK"), (102, "the station")]
+    foreign = [(200, "Россия является крупнейшей страной мира по площади"), (201, "これは日本語の文章です"),
+               (202, "Hallitus päätti eilen että uusi laki tulee voimaan ensi vuonna"), (203, "12 !?"), (204, None)]
+    docs = spark.createDataFrame(rows + [(*row, None) for row in short + foreign], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs.where("lang IS NOT NULL").selectExpr("text", "lang AS label"), MODEL)
+    left = {r.doc_id for r in language_id.drop_unknown_languages(docs, model).collect()}
+    assert left == {*range(60), 100, 101, 102}
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = [b" ", b" a", b"a", b"b", b"ab", b"ba", b" ab"]
     table = language_id.Pieces(pieces)
