@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlegs.llm import (
+    collocations,
+    decontamination,
     exact_dedup,
     language_id,
     license_scan,
@@ -107,6 +109,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return small_world.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document repeats of the benchmark, in windows of ten words."""
+    found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.find_collocations(table(spark, folder, "documents"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of conversations (``conv_id, turn, role, text``), read back from their formatted texts.
 
