@@ -38,38 +38,43 @@ def _text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def _hashed_runs(texts: DataFrame, length: int) -> DataFrame:
-    """``key, at, h0, h1, ...``: a row per word with its hash and those of the ``length - 1`` words after it.
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    """``key, h, at``: a row per word, with the hashes of all words of the text.
 
     ``parts`` may begin and end with an empty string. Lower-casing here covers
     all scripts, which can only make more words look alike.
     """
     hashes = texts.select("key", F.transform("parts", lambda word: F.xxhash64(F.lower(word))).alias("h"))
-    after = F.arrays_zip(*(F.slice("h", i + 1, F.size("h")).alias(f"h{i}") for i in range(length)))
-    return hashes.select("key", F.posexplode(after).alias("at", "run")).select(
-        "key", "at", *(F.col("run").getField(f"h{i}").alias(f"h{i}") for i in range(length)))
+    return hashes.select("key", "h", F.posexplode("h").alias("at", "h0"))
+
+
+def _run(start: Column, length: int) -> Column:
+    return F.slice("h", start.cast("int"), length)
 
 
 def fingerprints(texts: DataFrame, size: int) -> DataFrame:
     """``key, at, size, print`` of ``key, parts``: the smallest run of each window, once for all windows that share it.
 
-    ``at`` is where the last of these windows starts.
+    ``at`` is where the last of these windows starts: in the next one, the
+    run has left or a smaller one has come in, or the text is over.
     """
-    runs = size - GRAM + 1
-    least = F.least(*(f"h{i}" for i in range(runs)))
-    last = (F.col("h0") == least) | (F.col(f"h{runs}") < least) | F.col(f"h{size}").isNull()
-    chosen = F.lit(None)
-    for i in reversed(range(runs)):
-        chosen = F.when(F.col(f"h{i}") == least, F.xxhash64(*(f"h{j}" for j in range(i, i + GRAM)))).otherwise(chosen)
-    return (_hashed_runs(texts, size + 1).where(F.col(f"h{size - 1}").isNotNull()).where(last)
-            .select("key", "at", F.lit(size).alias("size"), chosen.alias("print")))
+    runs, at = size - GRAM + 1, F.col("at")
+
+    def word(i: int) -> Column:
+        return F.get("h", at + i)
+    changes = F.least("h0", word(runs)) <= F.least(*(word(i) for i in range(1, runs)))
+    window = _run(at + 1, runs)
+    smallest = _run(at + F.array_position(window, F.array_min(window)), GRAM)
+    return (_hashed_words(texts).where(at <= F.size("h") - size).where(changes | (at == F.size("h") - size))
+            .select("key", "at", F.lit(size).alias("size"), F.xxhash64(smallest).alias("print")))
 
 
 def whole_prints(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """As ``fingerprints``, with a row for every run of each of the ``sizes``."""
-    runs = F.array(*(F.struct(F.lit(n).alias("size"), F.when(F.col(f"h{n - 1}").isNotNull(), F.xxhash64(
-        *(f"h{i}" for i in range(n)))).alias("print")) for n in sizes))
-    return _hashed_runs(texts, max(sizes)).select("key", "at", F.inline(runs)).where("print IS NOT NULL")
+    at = F.col("at")
+    runs = F.array(*(F.struct(F.lit(n).alias("size"), F.when(at <= F.size("h") - n, F.xxhash64(_run(at + 1, n))).alias("print"))
+                     for n in sizes))
+    return _hashed_words(texts).select("key", "at", F.inline(runs)).where("print IS NOT NULL")
 
 
 def item_windows(items: DataFrame, item_id_col: str, item_text_col: str, size: int) -> DataFrame:
@@ -151,8 +156,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         .groupBy("key").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end"))).alias("places"),
                             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .select("key", "items", spans.alias("spans")))
-    parts = F.split("text", SEPARATORS)
-    words = join.texts.select("doc", "key", F.size(F.filter(parts, lambda word: word != "")).cast("long").alias("n_words"))
+    words = (join.texts.select("doc", "key", F.split("text", SEPARATORS).alias("parts"))
+             .select("doc", "key", F.expr("""size(parts) - int(parts[0] = '')
+                 - int(size(parts) > 1 AND element_at(parts, -1) = '')""").cast("long").alias("n_words")))
     # A text with very many copies makes one key hot here; adaptive execution splits that side of the join.
     return words.join(found, "key", "left").select(
         F.col("doc").alias(id_col), "n_words",
