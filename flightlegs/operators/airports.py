@@ -85,15 +85,14 @@ def _number(text: str) -> str:
     return f"CASE WHEN trim({text}) RLIKE {sql_text(_DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
 
 
-def _decimal9(text: str, x: str) -> str:
-    """Half-even rounding to 9 decimals of the number as written.
+def _decimal9(x: str) -> str:
+    """The exact value of a double, rounded half-even to 9 decimals.
 
-    Rounding the decimal text (not its binary double) makes ties such as
-    ``48.2027517985`` go to the even digit; text a decimal cannot hold
-    (``1e400``) falls back to the double.
+    ``format_number`` decides by the binary value: ``48.2027517985`` lies above
+    the tie and gives ``48.202751799``. Casts and ``bround`` go by the shortest
+    decimal text of the double instead, which looks like a tie.
     """
-    return (f"CAST(coalesce(bround(try_cast({text} AS DECIMAL(38,18)), 9), bround({x}, 9)) "
-            f"AS DECIMAL(38,9))")
+    return f"try_cast(replace(format_number({x}, 9), ',', '') AS DECIMAL(38,9))"
 
 
 def _in(expr: str, values) -> str:
@@ -134,10 +133,10 @@ def classify_airport_lines(lines: DataFrame, zones: list[str], line_col: str = "
         ("_f3", "country"),
         ("CASE WHEN length(_f4) = 3 THEN _f4 END", "iata"),
         ("CASE WHEN length(_f5) = 4 THEN _f5 END", "icao"),
-        (_decimal9("_f6", "_d6"), "latitude"),
-        (_decimal9("_f7", "_d7"), "longitude"),
-        (_decimal9("_f8", "_d8"), "altitude"),
-        (f"CASE WHEN {_in_range('_d9', UTC_OFFSET_RANGE)} THEN {_decimal9('_f9', '_d9')} END", "timezone_hours"),
+        (_decimal9("_d6"), "latitude"),
+        (_decimal9("_d7"), "longitude"),
+        (_decimal9("_d8"), "altitude"),
+        (f"CASE WHEN {_in_range('_d9', UTC_OFFSET_RANGE)} THEN {_decimal9("_d9")} END", "timezone_hours"),
         (f"CASE WHEN {_in(dst, DST_CODES)} THEN {dst} END", "dst"),
         (f"CASE WHEN {zone_name_check('_f11', zones)} THEN _f11 END", "timezone_string"),
         (type_, "type"),

@@ -170,20 +170,14 @@ def classify_airport_line(line: str, zones: set[str]):
     return None, (aid, f[1], f[2], f[3],
                   f[4] if f[4] is not None and len(f[4]) == 3 else None,
                   f[5] if f[5] is not None and len(f[5]) == 4 else None,
-                  round9(f[6], lat), round9(f[7], lon), round9(f[8], alt),
-                  round9(f[9], tzh) if tzh is not None else None,
+                  round9(lat), round9(lon), round9(alt),
+                  round9(tzh) if tzh is not None else None,
                   dst, zone, f[12].lower(), f[13].lower())
 
 
-def round9(text, value):
-    """Half-even rounding of the written number to 9 decimals, as a float."""
-    try:
-        d = decimal.Decimal(text.strip())
-        if d.is_finite():
-            return float(d.quantize(decimal.Decimal("1e-9"), rounding=decimal.ROUND_HALF_EVEN))
-    except (decimal.InvalidOperation, AttributeError):
-        pass
-    return round(value, 9)
+def round9(value):
+    """Half-even rounding of a float's exact value to 9 decimals, as a float."""
+    return float(decimal.Decimal(value).quantize(decimal.Decimal("1e-9"), rounding=decimal.ROUND_HALF_EVEN))
 
 
 def iana_zones() -> set[str]:

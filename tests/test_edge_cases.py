@@ -149,6 +149,6 @@ def test_airport_rules(spark):
                                                     row[11], row[12]), r.line
     by_line = {r.line: r for r in classify_airport_lines(df, zones).collect()}
     assert str(by_line[AIRPORT_CASES[12]].latitude) == "52.308601379"
-    assert str(by_line[AIRPORT_CASES[13]].latitude) == "48.202751798"
+    assert str(by_line[AIRPORT_CASES[13]].latitude) == "48.202751799"
     assert by_line[BASE_AIRPORTS[1]].name == 'Gamma, "North"'
     assert by_line[BASE_AIRPORTS[2]].iata is None and by_line[BASE_AIRPORTS[2]].name == "Strip"
