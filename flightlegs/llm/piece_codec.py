@@ -6,7 +6,8 @@ pieces at once. These places are edges from where a piece starts to where it
 ends. Sorted by position and relaxed from left to right, they give the
 encoding of every prefix: of all pieces that end somewhere, just one can
 follow the encoding before it, because byte-pair merging of the two pieces'
-text would have to give the same two pieces.
+text would have to give the same two pieces. All words of the batch are
+relaxed side by side.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from flightlegs.llm.words import text_chunks
 
 #: Words whose encoding a task remembers.
 WORDS_KNOWN = 500_000
+#: Bytes of a word that are relaxed side by side with other words; few words go on after that.
+SIDE_BY_SIDE = 128
 
 
 class PieceCodec:
@@ -33,7 +36,6 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self.model = model
         self.known: dict[str, tuple[int, ...]] = {}
-        self.follows: dict[int, bool] = {}
 
     def __getstate__(self):
         return self.model
@@ -72,15 +74,60 @@ class PieceCodec:
         letters = "".join(re.escape(t) for t in self.ids if len(t) == 1 and t != " ")
         return re.compile(f" *[{letters}]+| +|[^ ]")
 
-    def merge(self, text: str) -> list[int]:
-        """Byte-pair merging by the book, for short texts: the cheapest piece first, from the left."""
-        parts = list(text)
+    def merge(self, text: str) -> tuple[list[int], list[int]]:
+        """Byte-pair merging by the book, for short texts: the cheapest piece first, from the left.
+
+        Returns the ids, and those before the last merge.
+        """
+        parts = before = list(text)
         while len(parts) > 1:
             cost, at = min((self.costs.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if cost == np.inf:
                 break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ids[p] for p in parts]
+            before, parts = parts, parts[:at] + [parts[at] + parts[at + 1]] + parts[at + 2:]
+        return [self.ids[p] for p in parts], [self.ids[p] for p in before]
+
+    @cached_property
+    def merges(self) -> dict[int, list[int]]:
+        """For every piece that merging gives, what it is merged from at last."""
+        return {i: before for text, i in self.ids.items() for found, before in [self.merge(text)] if found == [i]}
+
+    @cached_property
+    def history(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """When each piece is merged (0: a character), its last left and right part, and all pairs of pieces that
+        make a piece, in order, with the time of that."""
+        size = len(self.texts)
+        time, left, right = np.zeros(size, np.int64), np.arange(size), np.arange(size)
+        order = {i: place for place, (text, i) in enumerate(sorted(self.ids.items(), key=lambda p: self.costs[p[0]]), 1)}
+        for i, before in self.merges.items():
+            if len(before) == 2:
+                time[i], left[i], right[i] = order[i], *before
+        pairs = sorted((self.ids[text[:k]] * size + self.ids[text[k:]], order[i]) for text, i in self.ids.items()
+                       for k in range(1, len(text)) if text[:k] in self.ids and text[k:] in self.ids)
+        return time, left, right, *np.array([(-1, 0), *pairs]).T
+
+    def may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether merging the text of two pieces gives these pieces again.
+
+        The merges of both are taken back, the latest first. At each step, the
+        two parts that touch stood side by side until the merge just taken
+        back; had they made a piece earlier than that, it would have come about.
+        """
+        time, left, right, pairs, made = self.history
+        allowed = np.ones(len(first), bool)
+        rows, until = np.arange(len(first)), np.full(len(first), np.iinfo(np.int64).max)
+        while len(rows):
+            pair = first * len(self.texts) + second
+            at = np.searchsorted(pairs, pair, "right") - 1
+            meets = (pairs[at] == pair) & (made[at] < until)
+            allowed[rows[meets]] = False
+            one, two = time[first], time[second]
+            more = ~meets & ((one > 0) | (two > 0))
+            rows, first, second, one, two = (x[more] for x in (rows, first, second, one, two))
+            # Of equal merges the left one comes first, so one that reaches over the border beats the second piece's.
+            until = np.where(one > two, one, two + 1)
+            first, second = np.where(one > two, right[first], first), np.where(one > two, second, left[second])
+        return allowed
 
     @cached_property
     def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +135,7 @@ class PieceCodec:
 
         Pieces that merging never gives are left out.
         """
-        found = [(i, t.encode()) for t, i in self.ids.items() if self.merge(t) == [i]]
+        found = [(i, t.encode()) for t, i in self.ids.items() if i in self.merges]
         low, high = (np.frombuffer(b"".join(t[:16].ljust(16, fill) for _, t in found), ">u8").reshape(-1, 2).astype(np.uint64)
                      for fill in (b"\0", b"\xff"))
         return np.array([i for i, _ in found]), np.array([len(t) for _, t in found]), low, high
@@ -117,32 +164,31 @@ class PieceCodec:
         starts, piece = starts[order], piece[order]
         return starts, starts + lengths[piece], ids[piece]
 
-    def may_follow(self, pair: int) -> bool:
-        left, right = divmod(pair, len(self.texts))
-        self.follows[pair] = self.merge((self.texts[left] + self.texts[right]).decode()) == [left, right]
-        return self.follows[pair]
-
     def learn(self, words: list[str]) -> None:
         """Encode words that have a piece for every character."""
         encoded = [word.encode() for word in words]
         text = b"\0".join(encoded)
-        ends = np.cumsum([len(word) + 1 for word in encoded]) - 1
-        begins = set((ends - [len(word) for word in encoded]).tolist())
-        size, follows = len(self.texts), self.follows
-        last: list[int | None] = [None] * (len(text) + 1)
-        origin = [0] * (len(text) + 1)
-        for start, end, piece in zip(*(a.tolist() for a in self.edges(text))):
-            if start in begins:
-                fits = True
-            elif (before := last[start]) is None:
-                continue
-            elif (fits := follows.get(before * size + piece)) is None:
-                fits = self.may_follow(before * size + piece)
-            if fits:
-                last[end], origin[end] = piece, start
-        for word, end in zip(words, ends.tolist()):
-            ids, at = [], end
-            while at not in begins:
+        sizes = np.array([len(word) + 1 for word in encoded])
+        begins = np.cumsum(sizes) - sizes
+        starts, ends, pieces = self.edges(text)
+        offsets = starts - np.repeat(begins, sizes)[starts]
+        order = np.argsort(offsets, kind="stable")
+        starts, ends, pieces, offsets = starts[order], ends[order], pieces[order], offsets[order]
+        last, origin = np.full((2, len(text) + 1), -1)
+        cuts = np.searchsorted(offsets, np.arange(SIDE_BY_SIDE + 1)).tolist()
+        single = [slice(i, i + 1) for i in range(cuts[-1], len(starts))]
+        for part in [slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a] + single:
+            start, end, piece = starts[part], ends[part], pieces[part]
+            if offsets[part.start]:
+                reached = last[start] >= 0
+                start, end, piece = start[reached], end[reached], piece[reached]
+                fits = self.may_follow(last[start], piece)
+                start, end, piece = start[fits], end[fits], piece[fits]
+            last[end], origin[end] = piece, start
+        last, origin = last.tolist(), origin.tolist()
+        for word, begin, size in zip(words, begins.tolist(), sizes.tolist()):
+            ids, at = [], begin + size - 1
+            while at != begin:
                 ids.append(last[at])
                 at = origin[at]
             self.known[word] = tuple(reversed(ids))
