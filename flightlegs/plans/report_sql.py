@@ -55,11 +55,11 @@ airports AS (
         CAST(trim(v[1]) AS BIGINT) AS airport_id, v[2] AS name, v[3] AS city, v[4] AS country,
         CASE WHEN length(v[5]) = 3 THEN v[5] END AS iata,
         CASE WHEN length(v[6]) = 4 THEN v[6] END AS icao,
-        CAST(round_even(TRY_CAST(v[7] AS DECIMAL(38,18)), 9) AS DECIMAL(38,9)) AS latitude,
-        CAST(round_even(TRY_CAST(v[8] AS DECIMAL(38,18)), 9) AS DECIMAL(38,9)) AS longitude,
-        CAST(round_even(TRY_CAST(v[9] AS DECIMAL(38,18)), 9) AS DECIMAL(38,9)) AS altitude,
+        CAST(format('{{:.9f}}', lat) AS DECIMAL(38,9)) AS latitude,
+        CAST(format('{{:.9f}}', lon) AS DECIMAL(38,9)) AS longitude,
+        CAST(format('{{:.9f}}', alt) AS DECIMAL(38,9)) AS altitude,
         CASE WHEN tzh BETWEEN -26 AND 26 AND NOT isnan(tzh)
-             THEN CAST(round_even(TRY_CAST(v[10] AS DECIMAL(38,18)), 9) AS DECIMAL(38,9)) END AS timezone_hours,
+             THEN CAST(format('{{:.9f}}', tzh) AS DECIMAL(38,9)) END AS timezone_hours,
         CASE WHEN upper(v[11]) IN ('E', 'A', 'S', 'O', 'Z', 'N', 'U') THEN upper(v[11]) END AS dst,
         CASE WHEN v[12] IN (SELECT name FROM pg_timezone_names()) THEN v[12] END AS timezone_string,
         lower(v[13]) AS type, lower(v[14]) AS source
