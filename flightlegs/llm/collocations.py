@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlegs.llm.cell_table import CellTable
 from flightlegs.llm.ngram_join import possible_members
 from flightlegs.llm.words import mixed, text_bytes, text_chunks, words_of
 from flightlegs.operators.staging import StagedTables
@@ -32,8 +33,6 @@ PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 BASES = 0xD6E8FEB86659FD93, 0xA24BAED4963EE407
 #: Runs that a task collects before it adds them up and passes them on.
 RUNS_HELD = 2_000_000
-#: Cells, as a power of two, of the bit tables that every task gets (8 MB).
-CELL_BITS = 26
 
 COUNTED = "print long, other int, doc long, n long"
 TEXTS = "print long, lang string, phrase string, n long"
@@ -78,21 +77,6 @@ class Runs:
         return b" ".join(self.data[self.starts[first]:self.ends[first + length - 1]].tobytes().lower().split()).decode()
 
 
-class CellTable:
-    """Which fingerprints may belong to a set: a table of bits, of the same size for any set."""
-
-    def __init__(self, prints: DataFrame):
-        cell = F.col("print").bitwiseAND(F.lit((1 << CELL_BITS) - 1))
-        rows = (prints.select(F.shiftright(cell, 6).alias("word"), F.expr("shiftleft(1L, int(print & 63))").alias("bit"))
-                .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-        self.words = np.zeros(1 << CELL_BITS - 6, np.uint64)
-        self.words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-
-    def may_have(self, prints: np.ndarray) -> np.ndarray:
-        words = self.words[(prints & np.uint64((1 << CELL_BITS) - 1)) >> np.uint64(6)]
-        return (words >> (prints & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _added(held: list[tuple], rows: int = 200_000):
     """Rows of fingerprints, documents and numbers, one for all runs that are alike."""
     if not held:
@@ -182,7 +166,7 @@ class PhraseCounts:
     def recount(self, prints: DataFrame) -> DataFrame:
         """Runs counted by their text, where different ones share a fingerprint."""
         bits, lengths = self.bits, range(1, self.longest + 1)
-        cells = self.texts.sparkSession.sparkContext.broadcast(CellTable(prints))
+        cells = self.texts.sparkSession.sparkContext.broadcast(CellTable(prints.select("print")))
 
         def recount(batches):
             for batch in text_chunks(batches, "text"):
@@ -208,7 +192,7 @@ class PhraseCounts:
         """``lang, phrase, n, size``, with the number of all words of a language as that of the empty phrase."""
         counts = self.count([1, 2])
         if self.longest > 2:
-            counts = counts.unionByName(self.count(list(range(3, self.longest + 1)), CellTable(counts)))
+            counts = counts.unionByName(self.count(list(range(3, self.longest + 1)), CellTable(counts.select("print"))))
         found = self.read(counts.where("NOT mixed"))
         alike = counts.where("mixed").select("print").distinct()
         if not alike.isEmpty():

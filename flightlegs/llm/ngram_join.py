@@ -14,7 +14,11 @@ all links without comparing all pairs:
    one hub first. What that links is one component already. Only pairs that
    are still apart are compared after that, so a large family of near copies
    takes a row per member instead of a row per pair.
-4. Whole sets are compared before two classes link.
+4. Some n-grams turn out to be in many classes that are still apart: those of
+   passages that different texts share. All n-grams of these texts are counted,
+   the common ones move to the end of the global order, and the prefixes that
+   had one are chosen anew, so that a shared passage doesn't pair its texts.
+5. Whole sets are compared before two classes link.
 
 Intermediate tables are written to the cluster's shared folder.
 """
@@ -26,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlegs.llm.cell_table import CellTable
 from flightlegs.llm.exact_dedup import digests, one_row_each
 from flightlegs.llm.shingles import EIGHTHS, Rarity, measure_rarity, run_hashes, shingles_of
 from flightlegs.llm.words import mixed, text_chunks, words_of
@@ -37,6 +42,9 @@ MOST_MATCHES = 16
 #: Cells of the bit table that thins out texts before they are shuffled (2 MB of bits).
 MEMBER_BITS = 24
 
+#: Classes that may share an n-gram before it counts as common.
+COMMON = 8
+
 #: What tells the sets of two classes apart.
 SAME = ["n", "sum_a", "sum_b"]
 SETS = "id long, n int, sum_a long, sum_b long, matches int, rare int, prefix binary, digest binary"
@@ -62,7 +70,8 @@ def _sums(items: np.ndarray) -> list[int]:
     return np.array([items.sum(), mixed(items ^ np.uint64(len(items))).sum()], np.uint64).view(np.int64).tolist()
 
 
-def _describe(rarity, size: int, percent: int):
+def _describe(rarity, size: int, percent: int, common=None):
+    """Sizes, sums and prefixes of sets. N-grams of the table ``common`` come last in the global order."""
     def describe(batches):
         for batch in text_chunks(batches, "text"):
             words = words_of(batch["text"])
@@ -77,6 +86,8 @@ def _describe(rarity, size: int, percent: int):
                     rows.append((0, 0, 0, 0, 0, b""))
                     continue
                 rank = ranks[a:b][at]
+                if common:
+                    rank = np.where(common.value.may_have(items), np.maximum(rank, 0) + 400, rank)
                 order = np.argsort(rank, kind="stable")
                 needed = (percent * n + 99) // 100
                 matches = matches_needed(np.exp2(np.minimum(rank[order], 400) / EIGHTHS), needed)
@@ -89,6 +100,15 @@ def _describe(rarity, size: int, percent: int):
     return describe
 
 
+def _has_common(common):
+    """``id`` of the classes with a common n-gram in their prefix."""
+    def has_common(batches):
+        for batch in batches:
+            met = [common.value.may_have(np.frombuffer(prefix, np.uint64)).any() for prefix in batch["prefix"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(met, pa.bool_()))], ["id"])
+    return has_common
+
+
 def _post(batches):
     """A row for every n-gram of every prefix, with its place in the global order."""
     for whole in batches:
@@ -167,8 +187,8 @@ class NgramJoin:
 
     def describe(self) -> DataFrame:
         rarity: Rarity = measure_rarity(self.texts, self.size)
-        shared = self.texts.sparkSession.sparkContext.broadcast(rarity)
-        return self.stage.write(self.texts.mapInArrow(_describe(shared, self.size, self.percent), SETS))
+        self.rarity = self.texts.sparkSession.sparkContext.broadcast(rarity)
+        return self.stage.write(self.texts.mapInArrow(_describe(self.rarity, self.size, self.percent), SETS))
 
     def group(self, sets: DataFrame) -> DataFrame:
         """A row per class, numbered anew: ids of documents may be null or repeated. ``first`` is its first document."""
@@ -216,17 +236,24 @@ class NgramJoin:
                 .where(F.expr(f"{met} >= least(a.matches, b.matches)") & self.enough_with(met))
                 .select("src", "dst"))
 
+    def read(self, ids: DataFrame, make, form: str, *columns: str) -> DataFrame:
+        """``id`` and ``columns`` of some classes, which ``make`` finds in the text of their first document.
+
+        Several rows can have that document's id, so the set decides which are meant.
+        """
+        wanted = self.stage.write(self.classes.join(ids, "id", "left_semi").select("id", "first", *SAME))
+        rows = possible_members(self.texts, wanted.select("first.id")).mapInArrow(make, form).select(*SAME, *columns)
+        return self.stage.write(rows.dropDuplicates(SAME).join(wanted, SAME).select("id", *columns))
+
+    def whole_sets(self, ids: DataFrame) -> DataFrame:
+        return self.read(ids, _whole_sets(self.size), "n int, sum_a long, sum_b long, items array<long>", "items")
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets overlap enough."""
         pairs = self.stage.write(pairs)
         if pairs.isEmpty():
             return pairs
-        ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        wanted = self.stage.write(self.classes.join(ids, "id", "left_semi").select("id", "first", *SAME))
-        # Several rows can have the first document's id, so the set decides which are meant.
-        sets = self.stage.write(possible_members(self.texts, wanted.select("first.id"))
-                                .mapInArrow(_whole_sets(self.size), "n int, sum_a long, sum_b long, items array<long>")
-                                .dropDuplicates(SAME).join(wanted, SAME).select("id", "items"))
+        sets = self.whole_sets(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
         overlap = F.size(F.array_intersect("a", "b"))
         return self.stage.write(
             pairs.join(sets.select(F.col("id").alias("src"), F.col("items").alias("a")), "src")
@@ -247,17 +274,45 @@ class NgramJoin:
                .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).count())
         return met.groupBy("src").agg(F.max_by("dst", F.struct("count", "dst")).alias("dst"))
 
+    def without_common(self, undecided: DataFrame) -> DataFrame | None:
+        """All classes, with prefixes that avoid n-grams of passages that many texts share; None if there are none.
+
+        ``undecided`` holds postings of n-grams whose classes are still apart.
+        Their texts are where such passages are, so it is their n-grams that
+        are counted. Any order that is the same for all sets keeps every link.
+        """
+        common = undecided.groupBy("token").count().where(F.col("count") > COMMON)
+        texts = self.stage.write(undecided.join(common, "token", "left_semi").select("id").distinct())
+        if texts.isEmpty():
+            return None
+        counts = self.whole_sets(texts).select(F.explode("items").alias("token")).groupBy("token").count()
+        table = self.texts.sparkSession.sparkContext.broadcast(
+            CellTable(counts.where(F.col("count") > COMMON).select("token")))
+        changed = self.stage.write(self.classes.select("id", "prefix").mapInArrow(_has_common(table), "id long"))
+        anew = self.read(changed, _describe(self.rarity, self.size, self.percent, table), SETS, "matches", "rare", "prefix")
+        return self.stage.write(self.classes.join(changed, "id", "left_anti").select("id", "n", "matches", "rare", "prefix")
+                                .unionByName(anew.join(self.classes.select("id", "n"), "id")))
+
+    def undecided(self, postings: DataFrame, found: DataFrame) -> DataFrame:
+        """The postings of n-grams whose classes are in several components, with ``component``."""
+        placed = postings.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        several = (placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+                   .where("_low < _high").select("token"))
+        return self.stage.write(placed.join(several, "token", "left_semi"))
+
     def components(self, postings: DataFrame) -> DataFrame:
-        """``id, component`` for the classes that share a token with another."""
+        """``id, component`` for classes that share a token with another; any other class is a component of its own."""
         ids = postings.select(F.col("id").alias("vertex")).distinct()
-        prefixes = self.stage.write(postings.groupBy("id", "n", "matches").agg(F.collect_list("token").alias("tokens")))
+        prefixes = self.prefixes(postings)
         near = self.links(self.candidates(self.near_hub(postings), prefixes))
         found = self.stage.write(connected_components(ids, near).withColumnRenamed("vertex", "id"))
 
-        placed = postings.join(found, "id").join(prefixes.select("id", F.size("tokens").alias("posted")), "id")
-        undecided = (placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                     .where("_low < _high").select("token"))
-        rest = self.stage.write(placed.join(undecided, "token", "left_semi"))
+        rest = self.undecided(postings, found)
+        if classes := self.without_common(rest):
+            postings = self.postings(classes)
+            prefixes = self.prefixes(postings)
+            rest = self.undecided(postings, found)
+        rest = rest.join(prefixes.select("id", F.size("tokens").alias("posted")), "id")
         apart = (rest.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token"))
                                       & (F.col("a.component") < F.col("b.component")) & self.may_meet_first()
                                       & self.enough_with("least(a.posted, b.posted)"))
@@ -266,8 +321,12 @@ class NgramJoin:
         if more.isEmpty():
             return found
         known = found.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        ids = ids.union(more.select(F.explode(F.array("src", "dst")))).distinct()
         return self.stage.write(connected_components(ids, known.unionByName(more)).withColumnRenamed("vertex", "id"))
 
+    def prefixes(self, postings: DataFrame) -> DataFrame:
+        return self.stage.write(postings.groupBy("id", "n", "matches").agg(F.collect_list("token").alias("tokens")))
+
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                           percent: int = 80) -> DataFrame:
