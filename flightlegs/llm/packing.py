@@ -10,6 +10,7 @@ keeps the list of its open windows.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,20 +27,31 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Tokens of such vocabularies that are no merges. Where a text spells one, it is read as that token.
 ADDED_TOKENS = {"<|endoftext|>": 50256}
 
+#: White space that is too long for the pattern's search. The last blank belongs to the word behind it.
+_BLANK, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+LONG_BLANKS = re.compile(rf"(?<!{_BLANK})({_BLANK}{{10000,}}(?:(?={_BLANK}{_OTHER})|\Z))")
+
 #: Documents per bin. Each bin leaves a window or two partly empty.
 BIN_DOCUMENTS = 8192
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def byte_bpe(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file: lines of a base64 token and its id."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, special_tokens=ADDED_TOKENS,
+    return tiktoken.Encoding("byte-bpe", pat_str=pattern, special_tokens=ADDED_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(text: str, ranks: bytes) -> np.ndarray:
+    """The ids of a text. Long white space is merged as one piece, as the pattern would have it."""
+    parts = LONG_BLANKS.split(text)
+    return np.concatenate([byte_bpe(ranks, r"[\s\S]+" if i % 2 else PATTERN).encode_to_numpy(part, allowed_special="all")
+                           for i, part in enumerate(parts)])
+
+
 class OpenWindows:
     """Windows by the room they have left, with the tightest fit found in a segment tree."""
 
@@ -88,9 +100,9 @@ class OpenWindows:
 def _cut(ranks, window: int, end_id: int):
     def cut(batches):
         for batch in text_chunks(batches, "text"):
-            encoding, rows = byte_bpe(ranks.value), []
+            rows = []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", ranks.value), end_id).astype("<u4")
                 rows += [(key, start, len(piece), len(ids), piece.tobytes())
                          for start in range(0, len(ids), window) for piece in [ids[start:start + window]]]
             yield pa.RecordBatch.from_arrays(

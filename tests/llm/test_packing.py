@@ -39,6 +39,16 @@ def test_pieces_rebuild_every_document_and_fill_sequences(spark):
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_long_white_space(spark):
+    texts = ["a" + blank * 300_000 + end for blank in (" ", "\n", " \n", "\u3000") for end in ("", "b", "\x1c", "\nb", "  ", "!", " b")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    rows = pack_documents(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", window=1 << 22).collect()
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*tokenizer.encode(texts[row.doc_id]).ids, 1], texts[row.doc_id][-3:]
+    assert len(rows) == len(texts)
+
+
 def test_added_tokens_get_their_own_id(spark):
     docs = spark.createDataFrame([(1, " <|endoftext|>")], "doc_id long, text string")  # made up for the test
     row = pack_documents(docs, f"{FOLDER}/byte_bpe_50k.tiktoken").first()
