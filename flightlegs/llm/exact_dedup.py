@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 
 from flightlegs.llm.words import text_chunks
 
-#: Bytes of content that one table holds; a task keeps about twice as much.
+#: Bytes of records that one table holds; a task keeps about twice as much.
 TABLE_BYTES = 64 << 20
+#: What a record takes besides its content, about.
+RECORD_BYTES = 250
 #: Spill files that a bucket is dealt out to.
 FAN_OUT = 16
 
@@ -57,7 +59,7 @@ class ContentTable:
         return at
 
     def add(self, record: Record) -> int:
-        """Merge ``record`` into its group; return the bytes of new content."""
+        """Merge ``record`` into its group; return the bytes that a new group takes."""
         at = self._slot(record)
         if (group := self.slots[at]) >= 0:
             old = self.groups[group]
@@ -70,7 +72,7 @@ class ContentTable:
             self.slots = np.full(2 * len(self.slots), -1, np.int64)
             for number, group in enumerate(self.groups):
                 self.slots[self._slot(group)] = number
-        return len(record.content)
+        return len(record.content) + RECORD_BYTES
 
 
 def _read(file) -> Iterator[Record]:
@@ -168,13 +170,14 @@ def one_row_each(docs: DataFrame, stay: DataFrame, id_col: str, text_col: str) -
     Repeated rows go before anything is shuffled, as far as a task can see them.
     """
     def name(column: str):
-        return F.coalesce(F.col(column).cast("long").cast("string"), F.lit("")).alias("_id")
-
-    rows = docs.select("*", name(id_col), F.col(text_col).cast("string").alias("_digest"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("_digest", T.BinaryType())])
-    return (rows.mapInArrow(_digest_last, schema).dropDuplicates(["_id", "_digest"])
-            .join(stay.select(name("id"), F.col("digest").alias("_digest")), ["_id", "_digest"], "left_semi")
-            .select(*(F.col(f"`{column}`") for column in docs.columns)))
+        return F.coalesce(F.col(column).cast("long").cast("string"), F.lit("")).alias("id")
+
+    # The row travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct(*(F.col(f"`{column}`") for column in docs.columns)).alias("row"), name(id_col),
+                       F.col(text_col).cast("string").alias("digest"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("digest", T.BinaryType())])
+    return (rows.mapInArrow(_digest_last, schema).dropDuplicates(["id", "digest"])
+            .join(stay.select(name("id"), "digest"), ["id", "digest"], "left_semi").select("row.*"))
 
 
 def _groups(rows: DataFrame) -> DataFrame:

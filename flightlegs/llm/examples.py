@@ -21,13 +21,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
                     most: int = MOST_EXAMPLES) -> DataFrame:
     """About ``most`` rows of ``text, label``, chosen by a hash of the id, written once and read back.
 
-    ``labels`` may be ``docs`` itself. Rows without a label take no part.
+    Rows without a label take no part. ``labels`` may be ``docs`` itself; text
+    and label then come from the same row, so a repeated row counts as often.
     """
-    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("label"))
+    known = labels.where(F.col(label_col).isNotNull())
     share = min(1.0, most / max(1, known.count()))
-    chosen = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < round(share * 1_000_000)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).where(chosen)
-    rows = texts.join(known.where(chosen), "_id").select("text", "label")
+    chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < round(share * 1_000_000)
+    text, label = F.col(text_col).cast("string").alias("text"), F.col(label_col).alias("label")
+    if labels is docs:
+        rows = known.where(chosen).select(text, label)
+    else:
+        identity = F.col(id_col).alias("_id")
+        rows = (docs.where(chosen).select(identity, text).join(known.where(chosen).select(identity, label), "_id")
+                .select("text", "label"))
     return StagedTables(docs.sparkSession, "examples").write(rows)
 
 

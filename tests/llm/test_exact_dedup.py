@@ -44,6 +44,18 @@ def test_one_row_of_each_text_stays(spark):
     assert sorted(((r.doc_id, lowered(r.text)) for r in left), key=str) == [(2, "a"), (3, "b"), (4, ""), (None, "c")]
 
 
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a", 5, "x", 7), (2, "A", 6, "y", 8)],
+                                 "doc_id long, text string, _id int, digest string, row int")
+    assert [tuple(r) for r in D.drop_duplicates(docs).collect()] == [(2, "A", 6, "y", 8)]
+
+
+def test_short_texts_fill_a_table_too():
+    table = D.ContentTable()
+    taken = [table.add(D.Record(bytes([i]) * 8, b"abc%d" % i, i, 1)) for i in range(100)]
+    assert sum(taken) > 20_000 and table.add(D.Record(bytes(8), b"abc0", 0, 1)) == 0
+
+
 def test_no_rows(spark):
     assert D.duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
