@@ -15,9 +15,10 @@ all links without comparing all pairs:
    are still apart are compared after that, so a large family of near copies
    takes a row per member instead of a row per pair.
 4. Some n-grams turn out to be in many classes that are still apart: those of
-   passages that different texts share. All n-grams of these texts are counted,
-   the common ones move to the end of the global order, and the prefixes that
-   had one are chosen anew, so that a shared passage doesn't pair its texts.
+   passages that different texts share. The n-grams in front of these texts'
+   order are counted exactly, the common ones move to the end of the global
+   order, and the prefixes that had one are chosen anew, so that a shared
+   passage doesn't pair its texts.
 5. Whole sets are compared before two classes link.
 
 Intermediate tables are written to the cluster's shared folder.
@@ -100,13 +101,44 @@ def _describe(rarity, size: int, percent: int, common=None):
     return describe
 
 
-def _has_common(common):
-    """``id`` of the classes with a common n-gram in their prefix."""
-    def has_common(batches):
+def _front_counts(rarity, size: int, percent: int):
+    """``token, n`` over the first n-grams of sets, in global order: as many again as a prefix has."""
+    def added(held):
+        tokens, n = np.unique(np.concatenate(held), return_counts=True)
+        for start in range(0, len(tokens), 200_000):
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[start:start + 200_000].view(np.int64)),
+                                              pa.array(n[start:start + 200_000])], ["token", "n"])
+
+    def front_counts(batches):
+        held, held_size = [], 0
+        for batch in text_chunks(batches, "text"):
+            words = words_of(batch["text"])
+            runs, first = shingles_of(words, size)
+            if not len(runs):
+                continue
+            hashes = run_hashes(words, size, runs)
+            ranks = rarity.value.of(words, size, runs, hashes)
+            for a, b in zip(first, first[1:]):
+                items, at = np.unique(hashes[a:b], return_index=True)
+                front = 2 * (len(items) - (percent * len(items) + 99) // 100 + MOST_MATCHES)
+                held.append(items[np.argsort(ranks[a:b][at], kind="stable")[:front]])
+                held_size += len(held[-1])
+            if held_size > 2_000_000:
+                yield from added(held)
+                held, held_size = [], 0
+        if held:
+            yield from added(held)
+    return front_counts
+
+
+def _with_common(common, wanted: bool):
+    """The classes whose prefix has a common n-gram, or the others."""
+    def with_common(batches):
         for batch in batches:
-            met = [common.value.may_have(np.frombuffer(prefix, np.uint64)).any() for prefix in batch["prefix"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(met, pa.bool_()))], ["id"])
-    return has_common
+            met = [common.value.may_have(np.frombuffer(prefix, np.uint64)).any() == wanted
+                   for prefix in batch["prefix"].to_pylist()]
+            yield batch.filter(pa.array(met, pa.bool_()))
+    return with_common
 
 
 def _post(batches):
@@ -242,7 +274,8 @@ class NgramJoin:
         Several rows can have that document's id, so the set decides which are meant.
         """
         wanted = self.stage.write(self.classes.join(ids, "id", "left_semi").select("id", "first", *SAME))
-        rows = possible_members(self.texts, wanted.select("first.id")).mapInArrow(make, form).select(*SAME, *columns)
+        rows = possible_members(self.texts, wanted.select("first.id")).mapInArrow(make, form).select(
+            *dict.fromkeys([*SAME, *columns]))
         return self.stage.write(rows.dropDuplicates(SAME).join(wanted, SAME).select("id", *columns))
 
     def whole_sets(self, ids: DataFrame) -> DataFrame:
@@ -285,13 +318,15 @@ class NgramJoin:
         texts = self.stage.write(undecided.join(common, "token", "left_semi").select("id").distinct())
         if texts.isEmpty():
             return None
-        counts = self.whole_sets(texts).select(F.explode("items").alias("token")).groupBy("token").count()
-        table = self.texts.sparkSession.sparkContext.broadcast(
-            CellTable(counts.where(F.col("count") > COMMON).select("token")))
-        changed = self.stage.write(self.classes.select("id", "prefix").mapInArrow(_has_common(table), "id long"))
-        anew = self.read(changed, _describe(self.rarity, self.size, self.percent, table), SETS, "matches", "rare", "prefix")
-        return self.stage.write(self.classes.join(changed, "id", "left_anti").select("id", "n", "matches", "rare", "prefix")
-                                .unionByName(anew.join(self.classes.select("id", "n"), "id")))
+        first = self.classes.join(texts, "id", "left_semi").select("first.id")
+        counts = (possible_members(self.texts, first).select("text")
+                  .mapInArrow(_front_counts(self.rarity, self.size, self.percent), "token long, n long")
+                  .groupBy("token").agg(F.sum("n").alias("n")))
+        table = self.texts.sparkSession.sparkContext.broadcast(CellTable(counts.where(F.col("n") > COMMON).select("token")))
+        rows = self.classes.select("id", "n", "matches", "rare", "prefix")
+        changed = rows.mapInArrow(_with_common(table, True), rows.schema).select("id", "n")
+        anew = self.read(changed, _describe(self.rarity, self.size, self.percent, table), SETS, "n", "matches", "rare", "prefix")
+        return rows.mapInArrow(_with_common(table, False), rows.schema).unionByName(anew)
 
     def undecided(self, postings: DataFrame, found: DataFrame) -> DataFrame:
         """The postings of n-grams whose classes are in several components, with ``component``."""
@@ -308,7 +343,7 @@ class NgramJoin:
         found = self.stage.write(connected_components(ids, near).withColumnRenamed("vertex", "id"))
 
         rest = self.undecided(postings, found)
-        if classes := self.without_common(rest):
+        if (classes := self.without_common(rest)) is not None:
             postings = self.postings(classes)
             prefixes = self.prefixes(postings)
             rest = self.undecided(postings, found)

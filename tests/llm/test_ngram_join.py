@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flightlegs.llm import ngram_join as J
+from flightlegs.llm.shingles import SHINGLE_BITS, WORD_BITS, Rarity
 
 
 def word_sets(texts, size):
@@ -85,6 +87,25 @@ def test_repeated_rows_and_rows_without_an_id_stay_once(spark):
     assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in left) == [("1", "a"), ("1", "c"), ("4", "-"), ("None", "b")]
 
 
+def test_a_shared_passage_does_not_pair_its_texts(spark, monkeypatch):
+    """Sixty different texts have a passage in common, which the count tables don't show; ten also have an edited copy."""
+    flat = Rarity(np.ones(1 << WORD_BITS), np.ones(1 << SHINGLE_BITS))
+    monkeypatch.setattr(J, "measure_rarity", lambda texts, size: flat)
+    rng = random.Random(2)
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = [f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(100))} {passage}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts[:10]])), "doc_id long, text string")
+    join = J.NgramJoin(docs, "doc_id", "text", 5, 80)
+    postings = join.postings(join.group(join.describe()))
+    alone = postings.select("id").distinct().withColumn("component", F.col("id"))
+    before = join.undecided(postings, alone)
+    after = join.undecided(join.postings(join.without_common(before)), alone)
+    most = [rows.groupBy("token").count().agg(F.max("count")).first()[0] for rows in (before, after)]
+    assert most[0] > 50 and most[1] <= J.COMMON
+    groups = {r.doc_id: r.component_id for r in J.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i % 60 for i in range(70)}
+
+
 def test_no_rows(spark):
     assert J.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
