@@ -29,7 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < round(share * 1_000_000)
     text, label = F.col(text_col).cast("string").alias("text"), F.col(label_col).alias("label")
     if labels is docs:
-        rows = known.where(chosen).select(text, label)
+        rows = known.where(chosen).repartition(id_col).select(text, label)  # few, even files, as the join writes them
     else:
         identity = F.col(id_col).alias("_id")
         rows = (docs.where(chosen).select(identity, text).join(known.where(chosen).select(identity, label), "_id")
