@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlegs.llm.cell_table import CellTable
@@ -46,6 +46,9 @@ MEMBER_BITS = 24
 #: Classes that may share an n-gram before it counts as common.
 COMMON = 8
 
+#: Posted n-grams just before one that are looked through for an earlier meeting of a pair.
+LOOK_BACK = 8
+
 #: What tells the sets of two classes apart.
 SAME = ["n", "sum_a", "sum_b"]
 SETS = "id long, n int, sum_a long, sum_b long, matches int, rare int, prefix binary, digest binary"
@@ -347,10 +350,14 @@ class NgramJoin:
             postings = self.postings(classes)
             prefixes = self.prefixes(postings)
             rest = self.undecided(postings, found)
-        rest = rest.join(prefixes.select("id", F.size("tokens").alias("posted")), "id")
+        # A passage gives a pair many common n-grams in a row. Its first one is enough to find the pair.
+        before = F.collect_list("token").over(Window.partitionBy("id").orderBy("place").rowsBetween(-LOOK_BACK, -1))
+        rest = (rest.withColumn("before", before)
+                .join(prefixes.select("id", F.size("tokens").alias("posted")), "id"))
         apart = (rest.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token"))
                                       & (F.col("a.component") < F.col("b.component")) & self.may_meet_first()
-                                      & self.enough_with("least(a.posted, b.posted)"))
+                                      & self.enough_with("least(a.posted, b.posted)")
+                                      & ~F.arrays_overlap("a.before", "b.before"))
                  .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
         more = self.links(self.candidates(apart, prefixes))
         if more.isEmpty():
