@@ -15,7 +15,7 @@ from flightlegs.operators.bookings import facts_from_classified, rejects_from_cl
 from flightlegs.functions.zones import known_zone_names
 from flightlegs.plans.common import airports_of, facts_of, prepare
 from flightlegs.operators.clustering import cluster_by_arrival, spread_by_arrival
-from flightlegs.operators.parts import TableParts
+from flightlegs.operators.partitions import declare_partitioned, replace_partitions
 from flightlegs.operators.staging import StagedTables
 from flightlegs.plans.loading import classified_compact, declare_tables, load_airports, load_bookings, new_database
 from flightlegs.plans.reporting import DEFAULT_END, DEFAULT_START, monthly_report_rows, months_between
@@ -158,13 +158,16 @@ def write_legs_by_arrival_month(spark: SparkSession, folder: str, path: str | No
 
 def monthly_report_backfill(spark: SparkSession, folder: str, first_month: str = "2023-01",
                             last_month: str = "2024-12", release: str = DEFAULT_RELEASE,
-                            path: str | None = None) -> DataFrame:
-    """Store every month's destination report in ``report_month`` partitions.
+                            table: str | None = None) -> DataFrame:
+    """Store every month's destination report in a partition of ``table``.
 
     Rerunning a month replaces only that month, even if it has no rows any more.
     """
     prepare(spark)
-    table = TableParts(spark, path or run_folder(spark, "monthly-report"), MONTHLY_COLUMNS, "report_month")
-    rows = monthly_report_rows(spark, folder, first_month, last_month, release)
-    table.replace(rows.repartition("report_month"), months_between(first_month, last_month))
-    return table.read().select("report_month", "season", "weekday", "destination_country", "passengers_per_country")
+    table = table or f"{new_database(spark, 'reports')}.monthly_report"
+    declare_partitioned(spark, table, MONTHLY_COLUMNS, "report_month")
+    columns = ["season", "weekday", "destination_country", "passengers_per_country", "report_month"]
+    rows = monthly_report_rows(spark, folder, first_month, last_month, release).select(*columns)
+    rows = StagedTables(spark, "monthly-report").write(rows.repartition("report_month"))
+    replace_partitions(rows, table, "report_month", months_between(first_month, last_month))
+    return spark.table(table).select("report_month", *columns[:-1])

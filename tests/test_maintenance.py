@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flightlegs.operators.latest import latest_leg_status
+from flightlegs.operators.partitions import replace_partition
 from flightlegs.plans import exports, loading, maintenance, reporting
 from flightlegs.schemas import FACT_COLUMNS
 from flightlegs.session import configure_session, run_folder
@@ -83,30 +84,35 @@ def facts_from(lines):
 def test_daily_append_replaces_a_day(spark, medium):
     configure_session(spark)
     lines = read_booking_lines(spark, medium)
-    table = maintenance.LoadedParts(spark, run_folder(spark, "test-daily"), "load_day")
+    tables = maintenance.PartitionedLoad(spark, loading.new_database(spark, "daily"), "load_day")
     day1, day2 = (select_landing_day(lines, day) for day in ("2025-06-01", "2025-06-02"))
     for day in ("2025-06-01", "2025-06-02", "2025-06-01"):
-        maintenance.append_feed_day(lines, day, table)
-    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(facts_from(day1)) + rows(facts_from(day2))
+        maintenance.append_feed_day(lines, day, tables)
+    assert rows(tables.facts().select(*FACT_COLUMNS)) == rows(facts_from(day1)) + rows(facts_from(day2))
     # The day's files now hold only a broken line (made up for the test).
     broken = day1.limit(1).withColumn("line", F.lit("{"))
-    maintenance.append_feed_day(broken, "2025-06-01", table)
-    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(facts_from(day2))
-    assert table.rejects.read().where("load_day = '2025-06-01'").select("json").collect() == [("{",)]
+    maintenance.append_feed_day(broken, "2025-06-01", tables)
+    assert rows(tables.facts().select(*FACT_COLUMNS)) == rows(facts_from(day2))
+    assert tables.rejects().where("load_day = '2025-06-01'").select("json").collect() == [("{",)]
 
 
 def test_resumed_load_equals_one_run(spark, medium):
     configure_session(spark)
     lines = read_booking_lines(spark, medium)
-    table = maintenance.LoadedParts(spark, run_folder(spark, "test-resume"), "chunk")
-    assert not maintenance.resumable_booking_load(lines, table, 900, max_chunks=1)
-    # A crash in the middle of the next chunk leaves output that no log names.
+    tables = maintenance.ResumableLoad(spark, loading.new_database(spark, "resumable"))
+    # One file only arrives after the others of its folder are loaded.
+    late = lines.agg(F.min("feed_file")).first()[0]
+    on_time = lines.where(F.col("feed_file") != late)
+    assert not maintenance.resumable_booking_load(on_time, tables, 900, max_chunks=1)
+    # A stop in the middle of the next chunk leaves facts whose files are not recorded.
     whole = loading.load_booking_events(spark, medium)
-    table.facts.write(whole.limit(5).withColumn("chunk", F.lit("lost")), table.facts.next_run())
-    assert maintenance.resumable_booking_load(lines, table, 900)
-    assert maintenance.resumable_booking_load(lines, table, 900)
-    assert rows(table.facts.read().select(*FACT_COLUMNS)) == rows(whole)
-    assert rows(table.rejects.read().select("json", "error")) == rows(loading.reject_booking_lines(spark, medium))
+    replace_partition(whole.limit(5).select(*FACT_COLUMNS), tables.facts_table, "chunk", "000002")
+    assert maintenance.resumable_booking_load(on_time, tables, 900)
+    assert maintenance.resumable_booking_load(lines, tables, 900)
+    assert maintenance.resumable_booking_load(lines, tables, 900)
+    assert rows(tables.facts().select(*FACT_COLUMNS)) == rows(whole)
+    assert rows(tables.rejects().select("json", "error")) == rows(loading.reject_booking_lines(spark, medium))
+    assert rows(spark.table(tables.files_table).select("feed_file")) == rows(lines.select("feed_file").distinct())
 
 
 def test_airport_merge_is_idempotent(spark, medium):
@@ -123,20 +129,23 @@ def test_airport_merge_is_idempotent(spark, medium):
     assert len(ids) == len(set(ids))
 
 
-def test_leg_state_merge_adds_only_changes(spark, medium):
+def test_leg_state_merge_rewrites_only_months_with_changes(spark, medium):
     configure_session(spark)
-    path = run_folder(spark, "test-state")
+    table = f"{loading.new_database(spark, 'legs')}.leg_state"
     legs, new = read_passenger_legs(spark, medium), facts_from(read_booking_lines(spark, medium))
-    latest_leg_status(legs).write.mode("overwrite").parquet(path)
-    before = spark.read.parquet(path).count()
+    maintenance.create_leg_state(legs, table)
+
+    def files():
+        return {(r.departure_month, r.file) for r in spark.table(table).select(
+            "departure_month", F.input_file_name().alias("file")).distinct().collect()}
+    before = files()
     expected = rows(latest_leg_status(legs.unionByName(new)))
-    maintenance.merge_into_leg_state(spark, path, new)
-    once = spark.read.parquet(path).count()
-    assert rows(maintenance.read_leg_state(spark, path)) == expected
-    assert once - before <= latest_leg_status(new).count()
-    maintenance.merge_into_leg_state(spark, path, new)
-    assert rows(maintenance.read_leg_state(spark, path)) == expected
-    assert spark.read.parquet(path).count() == once
+    for _ in range(2):
+        maintenance.merge_into_leg_state(new, table)
+        assert rows(spark.table(table).select(*FACT_COLUMNS)) == expected
+    changed = {r[0] for r in new.select(F.date_format("departure_date", "yyyy-MM")).distinct().collect()}
+    kept = {(month, file) for month, file in before if month not in changed and month != maintenance.NO_DEPARTURE}
+    assert kept and kept <= files()
 
 
 def test_latest_status_is_idempotent(spark, odd):
@@ -149,15 +158,16 @@ def test_latest_status_is_idempotent(spark, odd):
 
 
 def test_monthly_backfill_rerun_replaces_month(spark, medium, tmp_path):
-    path = run_folder(spark, "test-backfill")
-    first = rows(exports.monthly_report_backfill(spark, medium, path=path))  # collected before the rerun
-    assert rows(exports.monthly_report_backfill(spark, medium, "2024-03", "2024-03", path=path)) == first
+    configure_session(spark)
+    table = f"{loading.new_database(spark, 'reports')}.monthly"
+    first = rows(exports.monthly_report_backfill(spark, medium, table=table))  # collected before the rerun
+    assert rows(exports.monthly_report_backfill(spark, medium, "2024-03", "2024-03", table=table)) == first
     # March loses all its facts, and with them its report.
     emptied = f"file://{tmp_path}/tables"
     read_passenger_legs(spark, medium).where("arrival_date NOT BETWEEN '2024-03-01' AND '2024-04-01'").write.parquet(
         f"{emptied}/passenger_legs.parquet")
     spark.read.parquet(f"{medium}/airport_lines.parquet").write.parquet(f"{emptied}/airport_lines.parquet")
-    again = rows(exports.monthly_report_backfill(spark, emptied, "2024-03", "2024-03", path=path))
+    again = rows(exports.monthly_report_backfill(spark, emptied, "2024-03", "2024-03", table=table))
     assert again == {row: n for row, n in first.items() if row[0] != "2024-03"} != first
 
 
