@@ -16,7 +16,7 @@ FORM = "part int, counts binary"
 def _packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(list(parts), pa.int32()),
-         pa.array([zlib.compress(p.tobytes(), 1) for p in parts.values()], pa.binary())], ["part", "counts"])
+         pa.array([zlib.compress(p.astype(np.int64, copy=False).tobytes(), 1) for p in parts.values()], pa.binary())], ["part", "counts"])
 
 
 def _unpacked(counts: bytes) -> np.ndarray:
@@ -31,7 +31,7 @@ def sum_over_tasks(rows: DataFrame, size: int, count: Callable[[Iterator[pa.Reco
     many tasks there were. ``size`` is a multiple of 64.
     """
     def send(batches):
-        yield _packed({i: p.astype(np.int64) for i, p in enumerate(np.split(count(batches), PARTS))})
+        yield _packed(dict(enumerate(np.split(count(batches), PARTS))))
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}

@@ -126,7 +126,7 @@ def _front_counts(rarity, size: int, percent: int):
                 front = 2 * (len(items) - (percent * len(items) + 99) // 100 + MOST_MATCHES)
                 held.append(items[np.argsort(ranks[a:b][at], kind="stable")[:front]])
                 held_size += len(held[-1])
-            if held_size > 2_000_000:
+            if held_size > 400_000:
                 yield from added(held)
                 held, held_size = [], 0
         if held:
@@ -134,28 +134,36 @@ def _front_counts(rarity, size: int, percent: int):
     return front_counts
 
 
-def _with_common(common, wanted: bool):
-    """The classes whose prefix has a common n-gram, or the others."""
+def _has_common(batch: pa.RecordBatch, common) -> np.ndarray:
+    """Which prefixes have a common n-gram."""
+    return np.array([common.value.may_have(np.frombuffer(prefix, np.uint64)).any()
+                     for prefix in batch["prefix"].to_pylist()], bool)
+
+
+def _with_common(common):
+    """The classes whose prefix has a common n-gram."""
     def with_common(batches):
         for batch in batches:
-            met = [common.value.may_have(np.frombuffer(prefix, np.uint64)).any() == wanted
-                   for prefix in batch["prefix"].to_pylist()]
-            yield batch.filter(pa.array(met, pa.bool_()))
+            yield batch.filter(pa.array(_has_common(batch, common)))
     return with_common
 
 
-def _post(batches):
-    """A row for every n-gram of every prefix, with its place in the global order."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
-            prefixes = batch["prefix"].to_pylist()
-            lengths = np.array([len(p) // 8 for p in prefixes])
-            places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(b"".join(prefixes), np.int64)),
-                 batch["id"].take(pa.array(np.repeat(np.arange(len(lengths)), lengths))),
-                 pa.array(places.astype(np.int32))], ["token", "id", "place"])
+def _post(common=None):
+    """A row for every n-gram of every prefix without ``common`` ones, with its place in the global order."""
+    def post(batches):
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                if common:
+                    batch = batch.filter(pa.array(~_has_common(batch, common)))
+                prefixes = batch["prefix"].to_pylist()
+                lengths = np.array([len(p) // 8 for p in prefixes], np.int64)
+                places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(b"".join(prefixes), np.int64)),
+                     batch["id"].take(pa.array(np.repeat(np.arange(len(lengths)), lengths))),
+                     pa.array(places.astype(np.int32))], ["token", "id", "place"])
+    return post
 
 
 def _shared_only(batches):
@@ -234,12 +242,19 @@ class NgramJoin:
             .select(F.monotonically_increasing_id().alias("id"), *SAME, "first", "_rest.*"))
         return self.classes
 
-    def postings(self, classes: DataFrame) -> DataFrame:
-        """The posted tokens that several classes have, with their place in the class's set and its size."""
-        rows = (classes.select("id", "prefix").mapInArrow(_post, "token long, id long, place int")
-                .repartition("token").sortWithinPartitions("token")
-                .mapInArrow(_shared_only, "token long, id long, place int"))
-        return self.stage.write(rows.join(classes.select("id", "n", "matches", "rare"), "id"))
+    def postings(self, common=None, renewed: DataFrame | None = None) -> DataFrame:
+        """The posted tokens that several classes have, with their place in the class's set and its size.
+
+        ``renewed`` holds classes with other prefixes, in place of those that have ``common`` n-grams.
+        """
+        form, known = "token long, id long, place int", ["id", "n", "matches", "rare"]
+        rows = self.classes.select("id", "prefix").mapInArrow(_post(common), form)
+        about = self.classes.select(*known)
+        if renewed is not None:
+            rows = rows.unionByName(renewed.select("id", "prefix").mapInArrow(_post(), form))
+            about = about.join(renewed, "id", "left_anti").unionByName(renewed.select(*known))
+        shared = rows.repartition("token").sortWithinPartitions("token").mapInArrow(_shared_only, form)
+        return self.stage.write(shared.join(about, "id"))
 
     def enough(self, overlap: str) -> Column:
         """Whether an overlap links two sets ``a`` and ``b``."""
@@ -310,8 +325,10 @@ class NgramJoin:
                .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).count())
         return met.groupBy("src").agg(F.max_by("dst", F.struct("count", "dst")).alias("dst"))
 
-    def without_common(self, undecided: DataFrame) -> DataFrame | None:
-        """All classes, with prefixes that avoid n-grams of passages that many texts share; None if there are none.
+    def without_common(self, undecided: DataFrame) -> tuple | None:
+        """A table of n-grams of passages that many texts share, and the classes that had them with new prefixes.
+
+        None if there are no such passages.
 
         ``undecided`` holds postings of n-grams whose classes are still apart.
         Their texts are where such passages are, so it is their n-grams that
@@ -326,10 +343,9 @@ class NgramJoin:
                   .mapInArrow(_front_counts(self.rarity, self.size, self.percent), "token long, n long")
                   .groupBy("token").agg(F.sum("n").alias("n")))
         table = self.texts.sparkSession.sparkContext.broadcast(CellTable(counts.where(F.col("n") > COMMON).select("token")))
-        rows = self.classes.select("id", "n", "matches", "rare", "prefix")
-        changed = rows.mapInArrow(_with_common(table, True), rows.schema).select("id", "n")
-        anew = self.read(changed, _describe(self.rarity, self.size, self.percent, table), SETS, "n", "matches", "rare", "prefix")
-        return rows.mapInArrow(_with_common(table, False), rows.schema).unionByName(anew)
+        changed = self.classes.select("id", "prefix").mapInArrow(_with_common(table), "id long, prefix binary")
+        return table, self.read(changed.select("id"), _describe(self.rarity, self.size, self.percent, table), SETS,
+                                "n", "matches", "rare", "prefix")
 
     def undecided(self, postings: DataFrame, found: DataFrame) -> DataFrame:
         """The postings of n-grams whose classes are in several components, with ``component``."""
@@ -346,8 +362,8 @@ class NgramJoin:
         found = self.stage.write(connected_components(ids, near).withColumnRenamed("vertex", "id"))
 
         rest = self.undecided(postings, found)
-        if (classes := self.without_common(rest)) is not None:
-            postings = self.postings(classes)
+        if (anew := self.without_common(rest)) is not None:
+            postings = self.postings(*anew)
             prefixes = self.prefixes(postings)
             rest = self.undecided(postings, found)
         # A passage gives a pair many common n-grams in a row. Its first one is enough to find the pair.
@@ -386,7 +402,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     join = NgramJoin(docs, id_col, text_col, size, percent)
     sets = join.describe()
     classes = join.group(sets)
-    found = join.components(join.postings(classes))
+    found = join.components(join.postings())
     named = classes.select("id", *SAME, F.col("first.id").alias("doc"))
     smallest = found.join(named, "id").groupBy("component").agg(F.min("doc").alias("smallest"))
     placed = (named.join(found.join(smallest, "component").select("id", "smallest"), "id", "left")
@@ -407,7 +423,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     join = NgramJoin(docs, id_col, text_col, size, percent)
     sets = join.describe()
     classes = join.group(sets)
-    found = join.components(join.postings(classes))
+    found = join.components(join.postings())
     first = (classes.select("id", "first").join(found, "id", "left").groupBy(F.coalesce("component", "id"))
              .agg(F.min("first").alias("first")).select("first.id", "first.digest"))
     return one_row_each(docs, first.unionByName(sets.where("n = 0").select("id", "digest")), id_col, text_col)

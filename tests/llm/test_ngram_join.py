@@ -96,10 +96,11 @@ def test_a_shared_passage_does_not_pair_its_texts(spark, monkeypatch):
     texts = [f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(100))} {passage}" for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts[:10]])), "doc_id long, text string")
     join = J.NgramJoin(docs, "doc_id", "text", 5, 80)
-    postings = join.postings(join.group(join.describe()))
+    join.group(join.describe())
+    postings = join.postings()
     alone = postings.select("id").distinct().withColumn("component", F.col("id"))
     before = join.undecided(postings, alone)
-    after = join.undecided(join.postings(join.without_common(before)), alone)
+    after = join.undecided(join.postings(*join.without_common(before)), alone)
     most = [rows.groupBy("token").count().agg(F.max("count")).first()[0] for rows in (before, after)]
     assert most[0] > 50 and most[1] <= J.COMMON
     groups = {r.doc_id: r.component_id for r in J.near_duplicate_groups(docs).collect()}
