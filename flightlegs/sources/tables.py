@@ -22,8 +22,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_booking_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, feed_file, line_no, received_at, line``."""
-    return spark.read.schema(BOOKING_LINE_SCHEMA).parquet(table_path(folder, "booking_lines"))
+    """``line_id, feed_file, line_no, received_at, line``.
+
+    Parsing lines takes far longer than reading them. So a table that is read
+    in fewer parts than there are cores is dealt out to all of them; a larger
+    one is left where it is.
+    """
+    lines = spark.read.schema(BOOKING_LINE_SCHEMA).parquet(table_path(folder, "booking_lines"))
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
 
 
 def read_passenger_legs(spark: SparkSession, folder: str) -> DataFrame:
