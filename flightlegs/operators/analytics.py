@@ -24,6 +24,9 @@ CONFIRMED = "CONFIRMED"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
+HISTORY_CELLS = 1 << 16
+LONG_HISTORY = 1_000_000
+
 
 def _confirmed(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("booking_status") == F.lit(CONFIRMED))
@@ -65,16 +68,25 @@ def cancellation_rate_by_country(latest: DataFrame, airports: DataFrame, first_d
     return out.withColumn("cancel_rate", (F.col("cancelled") / F.col("legs")).cast("double"))
 
 
-def status_transitions(facts: DataFrame) -> DataFrame:
+def status_transitions(facts: DataFrame, long_history: int = LONG_HISTORY) -> DataFrame:
     """Consecutive status pairs within each leg's distinct (time, status) history.
 
-    The history is scanned in slices (``flightlegs.operators.scans``), so a
-    leg with a very long history is split over many tasks.
+    Rows are moved once, to the other rows of their leg. Only legs that may
+    have more than ``long_history`` rows are scanned in slices
+    (``flightlegs.operators.scans``), which splits one leg over many tasks but
+    moves its rows several times. They are found by counts per cell, a number
+    that many legs share, so that the counts stay small.
     """
-    history = facts.select(*LEG_KEY, "timestamp", "booking_status").distinct()
     order = ["timestamp", "booking_status"]
-    sliced = range_slices(history, LEG_KEY, order, "status-history")
-    steps = next_in_key(sliced, LEG_KEY, order, ["timestamp", "booking_status"])
+    rows = facts.select(*LEG_KEY, *order)
+    cell = F.pmod(F.xxhash64(*LEG_KEY), F.lit(HISTORY_CELLS))
+    crowded = [r[0] for r in rows.groupBy(cell.alias("cell")).count().where(F.col("count") > long_history).collect()]
+    by_leg = Window.partitionBy(*LEG_KEY).orderBy(*order)
+    steps = rows.where(~cell.isin(crowded)).repartition(*LEG_KEY).distinct().select(
+        "booking_status", *[F.lead(c).over(by_leg).alias(f"next_{c}") for c in order])
+    if crowded:
+        sliced = range_slices(rows.where(cell.isin(crowded)).distinct(), LEG_KEY, order, "status-history")
+        steps = steps.unionByName(next_in_key(sliced, LEG_KEY, order, order).select(*steps.columns))
     return (steps.where(F.col("next_timestamp").isNotNull())
             .groupBy(F.col("booking_status").alias("from_status"), F.col("next_booking_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions")))

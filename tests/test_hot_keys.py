@@ -91,6 +91,12 @@ def test_hot_passenger_split_over_slices(spark, partitions):
         got_t = collections.Counter({(r.from_status, r.to_status): r.transitions
                                      for r in status_transitions(facts).collect()})
         assert got_t == _brute_transitions(rows)
+        for long_history in (0, 1):  # all legs in slices, and only those with revisions
+            sliced = {(r.from_status, r.to_status): r.transitions
+                      for r in status_transitions(facts, long_history).collect()}
+            assert sliced == got_t
+        plan = status_transitions(facts)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 2  # to the leg, then the counts of pairs
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
