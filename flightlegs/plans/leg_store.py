@@ -15,7 +15,8 @@ from flightlegs.plans.common import facts_of, prepare
 from flightlegs.plans.loading import new_database
 from flightlegs.schemas import LEG_KEY
 
-ROWS_PER_BUCKET = 4_000_000
+# A task sorts one bucket in memory, where a row takes up to 400 bytes.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def store_by_leg(facts: DataFrame, table: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
