@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from flightlegs.schemas import FACT_COLUMNS, LEG_KEY
 
-_PAYLOAD = [c for c in FACT_COLUMNS if c not in LEG_KEY]
+# The order key ``b`` of a row holds all its other values, so only the key is moved.
+_PAYLOAD = {
+    "timestamp": "timestamp_micros(-b.k1)",
+    "booking_status": "b.k4",
+    "arrival_date": "b.k6",
+    "age": "b.k8",
+    "passenger_type": "b.k10",
+}
 
 
 def _nulls_last(c: Column) -> list[Column]:
@@ -44,9 +51,8 @@ def latest_order_key(prefix: str = "") -> Column:
 
 def latest_leg_status(facts: DataFrame) -> DataFrame:
     """One row per leg: the row the latest-status rule keeps."""
-    best = F.min(F.struct(latest_order_key().alias("o"), *[F.col(c) for c in _PAYLOAD])).alias("b")
-    return (facts.groupBy(*LEG_KEY).agg(best)
-            .select(*[F.col(c) if c in LEG_KEY else F.col(f"b.{c}").alias(c) for c in FACT_COLUMNS]))
+    best = facts.groupBy(*LEG_KEY).agg(F.min(latest_order_key()).alias("b"))
+    return best.select(*[F.col(c) if c in LEG_KEY else F.expr(_PAYLOAD[c]).alias(c) for c in FACT_COLUMNS])
 
 
 def dedupe_exact_duplicates(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlegs.operators.airports import release_airports
@@ -185,10 +185,13 @@ def merge_airport_release(spark: SparkSession, folder: str, base_release: str =
 NO_DEPARTURE = "none"
 
 
+def _month() -> Column:
+    return F.coalesce(F.date_format("departure_date", "yyyy-MM"), F.lit(NO_DEPARTURE)).alias("departure_month")
+
+
 def _with_month(legs: DataFrame) -> DataFrame:
     """Rows in table order, dealt out so that a large month is written by many tasks."""
-    month = F.coalesce(F.date_format("departure_date", "yyyy-MM"), F.lit(NO_DEPARTURE))
-    return legs.select(*FACT_COLUMNS, month.alias("departure_month")).repartitionByRange("departure_month", "uci")
+    return legs.select(*FACT_COLUMNS, _month()).repartitionByRange("departure_month", "uci")
 
 
 def create_leg_state(facts: DataFrame, table: str) -> None:
@@ -205,10 +208,10 @@ def merge_into_leg_state(new_rows: DataFrame, table: str) -> None:
     """
     spark = new_rows.sparkSession
     stage = StagedTables(spark, "leg-changes")
-    new = stage.write(_with_month(latest_leg_status(new_rows)))
-    months = [row[0] for row in new.select("departure_month").distinct().collect()]
+    new = stage.write(latest_leg_status(new_rows))
+    months = [row[0] for row in new.select(_month()).distinct().collect()]
     state = spark.table(table).where(F.col("departure_month").isin(months))
-    merged = stage.write(_with_month(latest_leg_status(state.unionByName(new))))
+    merged = stage.write(_with_month(latest_leg_status(state.select(*FACT_COLUMNS).unionByName(new))))
     merged.write.insertInto(table, overwrite=True)
 
 
