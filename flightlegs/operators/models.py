@@ -147,14 +147,18 @@ def booked_parties(facts: DataFrame) -> DataFrame:
 
 def traveller_features(facts: DataFrame, parties: DataFrame) -> DataFrame:
     """Per passenger: mean valid age, mean party size of their bookings,
-    mean lead time, distinct destinations and confirmed legs per year."""
+    mean lead time, distinct destinations and confirmed legs per year.
+
+    Destinations and years are collected as sets, which stay small: counting
+    them as distinct values would move every row three times over.
+    """
     confirmed = facts.where(F.col("booking_status") == "CONFIRMED")
     lead = (F.unix_micros("departure_date") - F.unix_micros("timestamp")) / F.lit(24.0 * MICROS_PER_HOUR)
     per = confirmed.groupBy("uci").agg(
         F.avg(F.when(F.col("age").between(0, 150), F.col("age"))).alias("avg_age"),
         F.avg(lead).alias("lead_days"),
-        F.count_distinct("destination_airport").alias("destinations"),
-        (F.count(F.lit(1)) / F.greatest(F.lit(1.0), F.count_distinct(F.year("departure_date")))).alias(
+        F.size(F.collect_set("destination_airport")).alias("destinations"),
+        (F.count(F.lit(1)) / F.greatest(F.lit(1.0), F.size(F.collect_set(F.year("departure_date"))))).alias(
             "legs_per_year"))
     party = parties.groupBy("uci").agg(F.avg("party_size").alias("party_size"))
     return per.join(party, "uci", "left").select(
@@ -162,6 +166,8 @@ def traveller_features(facts: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def segment_travellers(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """``uci, segment`` and the features, which are stored first: scaling, clustering and the result all read them."""
+    features = StagedTables(features.sparkSession, "traveller-features").write(features)
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from flightlegs.operators.models import booked_parties, traveller_features
 from flightlegs.plans.analysis import dedupe_exact_duplicate_legs
 from flightlegs.session import SPLIT_SIZE
 from flightlegs.sources.tables import read_passenger_legs, table_path
@@ -20,3 +21,9 @@ def test_a_task_reads_a_bounded_part_of_the_facts(spark, small, tmp_path):
         assert read_passenger_legs(spark, str(tmp_path)).rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset(parts)
+
+
+def test_traveller_features_do_not_multiply_rows(spark, small):
+    facts = read_passenger_legs(spark, small)
+    plan = traveller_features(facts, booked_parties(facts))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
