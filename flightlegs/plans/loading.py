@@ -32,7 +32,7 @@ from flightlegs.operators.staging import StagedTables
 from flightlegs.functions.zones import known_zone_names
 from flightlegs.plans.common import prepare
 from flightlegs.schemas import AIRPORT_DDL, DEFAULT_RELEASE, FACT_DDL
-from flightlegs.session import run_folder
+from flightlegs.session import many_small_files, run_folder
 from flightlegs.sources.feeds import select_feed_files
 from flightlegs.sources.tables import airport_release_lines, read_airport_text, read_booking_lines, read_booking_text
 
@@ -167,5 +167,6 @@ def load_booking_files(spark: SparkSession, paths: str | list[str], database: st
     read recursively; ``glob_filter`` restricts file names (e.g. ``*.json``).
     """
     prepare(spark)
-    lines = read_booking_text(spark, paths, recursive=True, glob_filter=glob_filter)
-    load_bookings(spark, lines, database, policy)
+    with many_small_files(spark):
+        lines = read_booking_text(spark, paths, recursive=True, glob_filter=glob_filter)
+        load_bookings(spark, lines, database, policy)

@@ -29,3 +29,15 @@ def test_load_from_folder_keeps_blank_lines(spark):
     assert spark.table(f"{db}.bookings").count() == 2
     errors = sorted(r.error for r in spark.table(f"{db}.bookings_error").collect())
     assert errors == ["Invalid json", "Invalid json"]
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path, monkeypatch):
+    configure_session(spark)
+    for i in range(200):
+        (tmp_path / f"{i}.json").write_text(json.dumps(EVENT) + "\n")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    parts = []
+    monkeypatch.setattr(loading, "load_bookings", lambda spark, lines, *_: parts.append(lines.rdd.getNumPartitions()))
+    loading.load_booking_files(spark, str(tmp_path), "unused")
+    assert parts[0] <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
