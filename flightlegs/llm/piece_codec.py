@@ -7,7 +7,8 @@ ends. Sorted by position and relaxed from left to right, they give the
 encoding of every prefix: of all pieces that end somewhere, just one can
 follow the encoding before it, because byte-pair merging of the two pieces'
 text would have to give the same two pieces. All words of the batch are
-relaxed side by side.
+relaxed side by side. Words end where no piece of the vocabulary goes on, so
+that most of them are known from earlier texts.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self.model = model
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit numbers
 
     def __getstate__(self):
         return self.model
@@ -70,9 +71,24 @@ class PieceCodec:
 
     @cached_property
     def words(self) -> re.Pattern:
-        """A word with the spaces before it, or a character without a piece, which is spelt in bytes."""
-        letters = "".join(re.escape(t) for t in self.ids if len(t) == 1 and t != " ")
-        return re.compile(f" *[{letters}]+| +|[^ ]")
+        """A word with the spaces before it, or a character without a piece, which is spelt in bytes.
+
+        A word ends where no piece goes on: its characters are of one group,
+        and pieces hold characters of one group only, such as letters or signs.
+        """
+        group = {t: {t} for t in self.ids if len(t) == 1 and t != " "}
+        for text in self.ids:
+            for a, b in zip(text, text[1:]):
+                if a in group and b in group and group[a] is not group[b]:
+                    small, large = sorted((group[a], group[b]), key=len)
+                    large |= small
+                    group.update(dict.fromkeys(small, large))
+        groups = sorted({id(g): g for g in group.values()}.values(), key=len, reverse=True)
+        repeated = {t[-1] for t in self.ids if len(t) > 1 and t[-2] != " "}
+        alone = "".join(re.escape(c) for g in groups if len(g) == 1 for c in g - repeated)
+        sets = [f"[{''.join(map(re.escape, sorted(g)))}]+" for g in groups if len(g) > 1 or g & repeated]
+        sets += [f"[{alone}]"] if alone else []
+        return re.compile(f" *(?:{'|'.join(sets)})| +|[^ ]")
 
     def merge(self, text: str) -> tuple[list[int], list[int]]:
         """Byte-pair merging by the book, for short texts: the cheapest piece first, from the left.
@@ -141,7 +157,7 @@ class PieceCodec:
         return np.array([i for i, _ in found]), np.array([len(t) for _, t in found]), low, high
 
     def edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts, ends and ids of all places of all pieces in ``text``, by start."""
+        """Starts, ends and ids of all places of all pieces in ``text``, in no order."""
         data = np.frombuffer(text + bytes(16), np.uint8)
         windows = np.lib.stride_tricks.sliding_window_view(data, 16)[:len(text)]
         keys = np.ascontiguousarray(windows).view(">u8").astype(np.uint64)
@@ -160,8 +176,6 @@ class PieceCodec:
         for i in np.flatnonzero(lengths[piece] > 16):  # suffixes are sorted by 16 bytes: compare the rest
             whole[i] = text.startswith(self.texts[ids[piece[i]]], starts[i])
         starts, piece = starts[whole], piece[whole]
-        order = np.argsort(starts, kind="stable")
-        starts, piece = starts[order], piece[order]
         return starts, starts + lengths[piece], ids[piece]
 
     def learn(self, words: list[str]) -> None:
@@ -172,7 +186,10 @@ class PieceCodec:
         begins = np.cumsum(sizes) - sizes
         starts, ends, pieces = self.edges(text)
         offsets = starts - np.repeat(begins, sizes)[starts]
-        order = np.argsort(offsets, kind="stable")
+        order = np.argsort(np.minimum(offsets, SIDE_BY_SIDE).astype(np.uint8), kind="stable")  # small numbers sort fast
+        far = np.count_nonzero(offsets >= SIDE_BY_SIDE)
+        near, rest = order[:len(order) - far], order[len(order) - far:]
+        order = np.concatenate([near, rest[np.argsort(offsets[rest], kind="stable")]])
         starts, ends, pieces, offsets = starts[order], ends[order], pieces[order], offsets[order]
         last, origin = np.full((2, len(text) + 1), -1)
         cuts = np.searchsorted(offsets, np.arange(SIDE_BY_SIDE + 1)).tolist()
@@ -185,28 +202,31 @@ class PieceCodec:
                 fits = self.may_follow(last[start], piece)
                 start, end, piece = start[fits], end[fits], piece[fits]
             last[end], origin[end] = piece, start
-        last, origin = last.tolist(), origin.tolist()
-        for word, begin, size in zip(words, begins.tolist(), sizes.tolist()):
-            ids, at = [], begin + size - 1
-            while at != begin:
-                ids.append(last[at])
-                at = origin[at]
-            self.known[word] = tuple(reversed(ids))
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        used = np.zeros(len(text) + 1, bool)
+        begin, at = begins, begins + sizes - 1
+        while len(at):  # back from the ends of all words, a piece at a time
+            used[at] = True
+            at = origin[at]
+            begin, at = begin[at != begin], at[at != begin]
+        places = np.flatnonzero(used)
+        ids = last[places].astype("<i4").tobytes()
+        cuts = (4 * np.searchsorted(places, [*begins, len(text) + 1])).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.words.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > WORDS_KNOWN:
             self.known.clear()
-        new = {word for words in split for word in words if word not in self.known}
+        new = set().union(*split).difference(self.known)
         spelt = {c for c in new if len(c) == 1 and c not in self.ids}
         for character in spelt:
-            self.known[character] = tuple(self.bytes_from + b for b in character.encode())
-        if rest := sorted(new - spelt):
+            self.known[character] = np.array([self.bytes_from + b for b in character.encode()], "<i4").tobytes()
+        if rest := list(new - spelt):
             self.learn(rest)
-        return [[i for word in words for i in self.known[word]] for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, rows: list[list[int]]) -> list[str]:
-        return [b"".join([self.texts[i] for i in ids]).decode(errors="replace").removeprefix(" ") for ids in rows]
+        return [b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace").removeprefix(" ") for ids in rows]
 
 
 def _codec(docs: DataFrame, model_file: str):
@@ -260,8 +280,8 @@ def round_trip(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_co
             encoded = codec.value.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([len(ids) for ids in encoded], pa.int64()),
-                 pa.array([zlib.crc32(np.array(ids, "<i4").tobytes()) for ids in encoded], pa.int64()),
-                 pa.array([a == b for a, b in zip(codec.value.decode(encoded), texts)])],
+                 pa.array([zlib.crc32(ids) for ids in encoded], pa.int64()),
+                 pa.array([a == b for a, b in zip(codec.value.decode([ids.tolist() for ids in encoded]), texts)])],
                 ["id", "n_ids", "ids_crc32", "restored"])
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -5,7 +5,7 @@ import random
 
 import sentencepiece
 
-from flightlegs.llm.piece_codec import decode_pieces, encode_pieces
+from flightlegs.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -27,3 +27,12 @@ def test_ids_equal_the_library_and_texts_come_back(spark):
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert decode_pieces(encode_pieces(none, MODEL), MODEL).count() == 0
+
+
+def test_a_word_is_learnt_once_whatever_signs_follow_it():
+    with open(MODEL, "rb") as file:
+        codec = PieceCodec(file.read())
+    texts = [f"a word{sign} (word{sign}) 2word{sign}{sign}" for sign in ("", ".", ",", "!", "?", ";", "...", "7", "²", "é.")]
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert [ids.tolist() for ids in codec.encode(texts)] == [library.encode(text) for text in texts]
+    assert {word for word in codec.known if "word" in word} == {" word", "word", " wordé", "wordé"}
